@@ -493,21 +493,104 @@ GROUP BY 1, 2 HAVING count(DISTINCT employee_id) >= 2
 """
 
 
-# --- query entry points ----------------------------------------------------------
+# --- query entry points: (session, folder of tables) -> DataFrame ------------
 
-def _on_table(fn):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(staff_table(spark, folder))
+def clean_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean count of the staff table in ``folder``."""
+    return clean_count(staff_table(spark, folder))
 
-    run.__name__ = f"{fn.__name__}_query"
-    run.__doc__ = fn.__doc__
-    return run
+def dept_salary_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Dept salary summary of the staff table in ``folder``."""
+    return dept_salary_summary(staff_table(spark, folder))
 
+def salary_band_distribution_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary band distribution of the staff table in ``folder``."""
+    return salary_band_distribution(staff_table(spark, folder))
 
-def _on_log(fn):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(reject_log(spark, folder))
+def headcount_by_status_department_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount by status department of the staff table in ``folder``."""
+    return headcount_by_status_department(staff_table(spark, folder))
 
-    run.__name__ = f"{fn.__name__}_query"
-    run.__doc__ = fn.__doc__
-    return run
+def department_band_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Department band rollup of the staff table in ``folder``."""
+    return department_band_rollup(staff_table(spark, folder))
+
+def state_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """State summary of the staff table in ``folder``."""
+    return state_summary(staff_table(spark, folder))
+
+def tenure_cohorts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure cohorts of the staff table in ``folder``."""
+    return tenure_cohorts(staff_table(spark, folder))
+
+def age_band_distribution_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Age band distribution of the staff table in ``folder``."""
+    return age_band_distribution(staff_table(spark, folder))
+
+def hires_by_month_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires by month of the staff table in ``folder``."""
+    return hires_by_month(staff_table(spark, folder))
+
+def salary_percentiles_by_department_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary percentiles by department of the staff table in ``folder``."""
+    return salary_percentiles_by_department(staff_table(spark, folder))
+
+def approx_salary_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Approx salary quantiles of the staff table in ``folder``."""
+    return approx_salary_quantiles(staff_table(spark, folder))
+
+def top_paid_per_department_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Top paid per department of the staff table in ``folder``."""
+    return top_paid_per_department(staff_table(spark, folder))
+
+def salary_outliers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary outliers of the staff table in ``folder``."""
+    return salary_outliers(staff_table(spark, folder))
+
+def future_hire_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Future hire audit of the staff table in ``folder``."""
+    return future_hire_audit(staff_table(spark, folder))
+
+def duplicate_id_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate id audit of the staff table in ``folder``."""
+    return duplicate_id_audit(staff_table(spark, folder))
+
+def age_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Age profile of the staff table in ``folder``."""
+    return age_profile(staff_table(spark, folder))
+
+def tenure_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure profile of the staff table in ``folder``."""
+    return tenure_profile(staff_table(spark, folder))
+
+def sample_clean_rows_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample clean rows of the staff table in ``folder``."""
+    return sample_clean_rows(staff_table(spark, folder))
+
+def post_load_verification_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Post load verification of the staff table in ``folder``."""
+    return post_load_verification(staff_table(spark, folder))
+
+def span_of_control_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Span of control of the staff table in ``folder``."""
+    return span_of_control(staff_table(spark, folder))
+
+def manager_reference_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Manager reference audit of the staff table in ``folder``."""
+    return manager_reference_audit(staff_table(spark, folder))
+
+def same_person_different_ids_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Same person different ids of the staff table in ``folder``."""
+    return same_person_different_ids(staff_table(spark, folder))
+
+def rejected_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected count of the reject log in ``folder``."""
+    return rejected_count(reject_log(spark, folder))
+
+def reject_breakdown_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject breakdown of the reject log in ``folder``."""
+    return reject_breakdown(reject_log(spark, folder))
+
+def daily_reject_trend_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily reject trend of the reject log in ``folder``."""
+    return daily_reject_trend(reject_log(spark, folder))
