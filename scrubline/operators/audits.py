@@ -225,3 +225,11 @@ def source_file_scorecard_query(spark: SparkSession, folder: str) -> DataFrame:
 def department_quality_scorecard_query(spark: SparkSession, folder: str) -> DataFrame:
     """Department quality scorecard over the staff_raw table in ``folder``."""
     return department_quality_scorecard(staff_raw(spark, folder))
+
+
+REDELIVERED_FILE_AUDIT_SQL = f"""
+SELECT source_file, line_no, count(*) AS copies, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at,
+       count(DISTINCT ({", ".join(RECORD_FIELDS)})) = 1 AS identical
+FROM staff_raw GROUP BY source_file, line_no HAVING count(*) > 1
+"""

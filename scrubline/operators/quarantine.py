@@ -39,17 +39,21 @@ def quarantine(
     payload: Column | None = None,
     payload_name: str = "raw_data",
     first_id: int = 1,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """Rejected rows of a verdict table as ``(reject_id, payload, reject_reason, rejected_at)``.
 
     ``flagged`` carries the raw fields, a ``reason`` column and the arrival
     columns in ``order``; ids run ``first_id``, ``first_id + 1``, ... in that
-    order.  ``rejected_at`` is one value per run.
+    order.  ``rejected_at`` is one value per run.  Rows matching ``exclude``
+    on ``(payload, reject_reason)`` are dropped before numbering.
     """
     payload = pipe_payload() if payload is None else payload
     rejected = flagged.where(F.col("reason").isNotNull()).select(
         *order, payload.alias(payload_name), F.col("reason").alias("reject_reason")
     )
+    if exclude is not None:
+        rejected = rejected.join(exclude, [payload_name, "reject_reason"], "left_anti")
     numbered = sequence_number(rejected, order, name="reject_id", start=first_id)
     return numbered.select(
         "reject_id",

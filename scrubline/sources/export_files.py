@@ -55,7 +55,7 @@ def parse_export_bodies(
     other text is kept exactly.  ``record_no`` counts a file's data records
     from 1.  Empty lines are not records.
     """
-    keep = keep or ["file_id"]
+    keep = ["file_id"] if keep is None else keep
     fields = fields or RECORD_FIELDS
     records = F.filter(F.regexp_extract_all(F.col(body), F.lit(RECORD_PATTERN), 1), lambda r: r != "")
     staged = files.select(*keep, records.alias("_recs"))
