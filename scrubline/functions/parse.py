@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.text import _col
 
-# Leading spaces, a four-digit year, one or two month digits, then the day digits
-# up to the next non-digit; anything after that is ignored.
-DATE_PREFIX = r"^ *([0-9]{4})-([0-9]{1,2})-([0-9]+)"
+# Leading spaces, then a four-digit year, one or two month digits and the day
+# digits up to the next non-digit; anything after that is ignored.
+DATE_PREFIX = r"^ *([0-9]{4}-[0-9]{1,2}-[0-9]+)"
 
 # Characters removed from money text before it is read as a number.
 MONEY_NOISE = r"[$,\s]"
@@ -27,18 +27,17 @@ def parse_date(c: Column | str) -> Column:
 
     The year has four digits, the month one or two, and the day all digits up to
     the next non-digit; later text such as ``T09:00:00`` is ignored.  Text that
-    does not start that way, or names no real calendar day, gives NULL.
+    does not start that way, or names no real calendar day, gives NULL.  One
+    regular expression per value; the calendar check is ``try_make_timestamp_ntz``.
     """
-    c = _col(c)
-    y = F.regexp_extract(c, DATE_PREFIX, 1)
-    m = F.regexp_extract(c, DATE_PREFIX, 2)
-    d = F.regexp_extract(c, DATE_PREFIX, 3)
-    yi = y.try_cast("int")
-    mi = m.try_cast("int")
-    di = F.when(F.length(d) <= 9, d.try_cast("int"))
-    first = F.when(yi.between(1, 9999) & mi.between(1, 12), F.make_date(yi, mi, F.lit(1)))
-    last_day = F.dayofmonth(F.last_day(first))
-    return F.when(di.between(1, last_day), F.date_add(first, di - 1))
+    parts = F.split(F.regexp_extract(_col(c), DATE_PREFIX, 1), "-")
+    y = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    d_txt = F.try_element_at(parts, F.lit(3))
+    d = F.when(F.length(d_txt) <= 9, d_txt.try_cast("int"))
+    zero = F.lit(0)
+    ts = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero)
+    return F.when(y >= 1, ts.cast("date"))
 
 
 def parse_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:

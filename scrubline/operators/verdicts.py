@@ -77,10 +77,10 @@ def with_verdicts(
     date after ``as_of``; a hire date that does not parse.
     """
     order = order or STAFF_ARRIVAL
-    flagged = first_arrival_flags(df, order)
-    hire = parse_date("hire_date") > F.lit(as_of)
+    flagged = first_arrival_flags(df, order).withColumn("_hire", parse_date("hire_date"))
+    hire = F.col("_hire") > F.lit(as_of)
     reason = reason_column(missing_required(), F.col("_dup"), invalid_email("email"), hire)
-    return flagged.withColumn("reason", reason).drop("_dup")
+    return flagged.withColumn("reason", reason).drop("_dup", "_hire")
 
 
 def record_verdicts(raw: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:

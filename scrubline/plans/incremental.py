@@ -64,12 +64,12 @@ def verdicts_against_state(batch: DataFrame, state: DataFrame, as_of: _dt.date =
         F.max(F.when(F.col("kind") == "id", True)).alias("_first_id"),
         F.max(F.when(F.col("kind") == "email", True)).alias("_first_email"),
     )
-    flagged = batch.join(winners, STAFF_ARRIVAL, "left")
+    flagged = batch.join(winners, STAFF_ARRIVAL, "left").withColumn("_hire", parse_date("hire_date"))
     email = normalize_email("email")
     dup = (~is_blank("employee_id") & F.col("_first_id").isNull()) | ((email != "") & F.col("_first_email").isNull())
-    hire = parse_date("hire_date") > F.lit(as_of)
+    hire = F.col("_hire") > F.lit(as_of)
     reason = reason_column(missing_required(), dup, invalid_email("email"), hire)
-    return flagged.withColumn("reason", reason).drop("_first_id", "_first_email")
+    return flagged.withColumn("reason", reason).drop("_first_id", "_first_email", "_hire")
 
 
 class IncrementalLoader:

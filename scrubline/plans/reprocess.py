@@ -34,11 +34,11 @@ def payload_records(log: DataFrame) -> DataFrame:
 def reprocess_rejects(log: DataFrame, table: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:
     """``reject_id`` and the 20 clean columns of earlier rejects that now pass."""
     records = payload_records(log)
-    flagged = first_arrival_flags(records, ["reject_id"])
+    flagged = first_arrival_flags(records, ["reject_id"]).withColumn("_hire", parse_date("hire_date"))
     email_ok = normalize_email("email").rlike(EMAIL_PATTERN)
-    hire = parse_date("hire_date") > F.lit(as_of)
+    hire = F.col("_hire") > F.lit(as_of)
     judged = flagged.withColumn("reason", reason_column(missing_required(), F.col("_dup"), ~email_ok, hire))
-    passing = judged.where(F.col("reason").isNull())
+    passing = judged.where(F.col("reason").isNull()).drop("_hire")
     clean = standardize(passing, as_of, keep=["reject_id"])
     ids = table.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
     emails = table.where(F.col("email").isNotNull()).select(F.lower(F.trim("email")).alias("email")).distinct()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,9 +14,24 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A large table already scans as many splits as it has row groups, and is
+    returned as it is.  A table stored in fewer row groups than there are cores
+    is small by construction; it would keep its parsing and rule checks on a few
+    cores, so it is spread by a row hash (deterministic, no sort) and kept in
+    memory and on disk, so the plan's several branches read it once.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, F.xxhash64(*[F.col(c) for c in df.columns])).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of a folder; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def staff_raw(spark: SparkSession, folder: str) -> DataFrame:
