@@ -101,35 +101,29 @@ def walk_to_top(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cycle_members(edges: DataFrame, endless: DataFrame) -> DataFrame:
     """``(member_id, cycle_id, cycle_length)`` for nodes on a cycle of parents.
 
-    Endless chains are doubled until every pointer has walked past its tail
-    (the tail is shorter than the number of endless nodes); the pointers then
-    sit on cycles and, since doubling rotates each cycle onto itself, cover
-    every cycle node.  A second doubling with a running minimum names each
-    cycle by its smallest id.
+    Endless chains are doubled, tracking the least id passed, until each
+    pointer has moved at least as many steps as there are endless nodes.  A
+    pointer has then left its tail and sits on a cycle; doubling rotates each
+    cycle onto itself, so the pointers cover every cycle node, and a cycle
+    node's running minimum has seen its whole cycle.
     """
     n = endless.count()
     if n == 0:
         spark = edges.sparkSession
         return spark.createDataFrame([], "member_id int, cycle_id int, cycle_length int")
     e = endless.select("node").join(edges, "node")
-    state = _cut(e.select("node", F.col("parent").alias("ptr"), F.lit(1).alias("dist"), F.lit(False).alias("done")))
-    for _ in range(max(1, math.ceil(math.log2(n + 1)))):
-        state = _cut(_jump(state))
-    on_cycle = state.select(F.col("ptr").alias("node")).distinct()
-    c = _cut(on_cycle.join(edges, "node"))
-    size = c.count()
-    lo_state = _cut(
-        c.select(
-            "node",
-            F.col("parent").alias("ptr"),
-            F.lit(1).alias("dist"),
-            F.lit(False).alias("done"),
+    state = _cut(
+        e.select(
+            "node", F.col("parent").alias("ptr"), F.lit(1).alias("dist"), F.lit(False).alias("done"),
             F.least("node", "parent").alias("lo"),
         )
     )
-    for _ in range(max(1, math.ceil(math.log2(size + 1)))):
-        lo_state = _cut(_jump(lo_state, extra=["lo"]))
-    members = lo_state.select(F.col("node").alias("member_id"), F.col("lo").alias("cycle_id"))
+    for _ in range(max(1, math.ceil(math.log2(n + 1)))):
+        state = _cut(_jump(state, extra=["lo"]))
+    on_cycle = state.select(F.col("ptr").alias("node")).distinct()
+    members = state.join(on_cycle, "node", "left_semi").select(
+        F.col("node").alias("member_id"), F.col("lo").alias("cycle_id")
+    )
     lengths = members.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return members.join(lengths, "cycle_id").select(
         F.col("member_id").cast("int"), F.col("cycle_id").cast("int"), "cycle_length"
@@ -165,29 +159,35 @@ def manager_cycles(table: DataFrame) -> DataFrame:
 def org_subtree_headcount(table: DataFrame) -> DataFrame:
     """``(employee_id, below)``: how many other ids reach each id by manager links.
 
-    Cycle members are cut loose from their cycle to make a forest; subtree sizes
-    are then summed bottom-up one level per round (rounds = depth of the
-    forest, which is small for reporting lines).  A cycle member is reached by
-    the other members and by everything hanging below any member.
+    Cycle members are cut loose from their cycle to make a forest whose roots
+    are the top managers and the cycle members.  Depths come from the walk to
+    the top, plus a short walk of the tail chains to their cycle.  Subtree
+    sizes are then summed bottom-up one level per round; the number of rounds
+    is the depth of the forest, which is small for reporting lines.  A cycle
+    member is reached by the other members and by everything below any member.
     """
     edges = _cut(manager_edges(table))
-    _, endless = walk_to_top(edges)
+    resolved, endless = walk_to_top(edges)
     cycles = _cut(cycle_members(edges, endless))
-    cut = edges.join(cycles.select(F.col("member_id").cast(edges.schema["node"].dataType).alias("node"),
-                                   F.lit(True).alias("_on_cycle")), "node", "left")
-    forest = _cut(cut.select("node", F.when(F.col("_on_cycle").isNull(), F.col("parent")).alias("parent"), "_on_cycle"))
-    levels, _ = walk_to_top(forest.select("node", "parent"))
-    nodes = _cut(levels.join(forest, "node").select("node", "parent", "depth", "top"))
+    on_cycle = cycles.select(F.col("member_id").cast(edges.schema["node"].dataType).alias("node"))
+    tail_edges = endless.select("node").join(edges, "node").join(
+        on_cycle.withColumn("_c", F.lit(True)), "node", "left"
+    ).select("node", F.when(F.col("_c").isNull(), F.col("parent")).alias("parent"))
+    tails, _ = walk_to_top(tail_edges)
+    depth = resolved.select("node", "depth").unionByName(tails.select("node", "depth"))
+    forest = edges.join(on_cycle.withColumn("_c", F.lit(True)), "node", "left").select(
+        "node", F.when(F.col("_c").isNull(), F.col("parent")).alias("parent")
+    )
+    nodes = _cut(forest.join(depth, "node"))
     max_depth = nodes.agg(F.max("depth")).first()[0] or 0
-    spark = table.sparkSession
-    below = spark.createDataFrame([], "node long, sub long")
     done = []
     carry = None
     for d in range(max_depth, -1, -1):
         level = nodes.where(F.col("depth") == d).select("node", "parent")
         if carry is not None:
-            level = level.join(carry, "node", "left")
-            level = level.select("node", "parent", F.coalesce("sub", F.lit(0)).cast("long").alias("sub"))
+            level = level.join(carry, "node", "left").select(
+                "node", "parent", F.coalesce("sub", F.lit(0)).cast("long").alias("sub")
+            )
         else:
             level = level.select("node", "parent", F.lit(0).cast("long").alias("sub"))
         level = _cut(level)

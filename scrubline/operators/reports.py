@@ -594,3 +594,27 @@ def reject_breakdown_query(spark: SparkSession, folder: str) -> DataFrame:
 def daily_reject_trend_query(spark: SparkSession, folder: str) -> DataFrame:
     """Daily reject trend of the reject log in ``folder``."""
     return daily_reject_trend(reject_log(spark, folder))
+
+
+# --- views and previews ----------------------------------------------------------
+
+REPORT_VIEWS = {
+    "dept_salary_summary": dept_salary_summary,
+    "salary_band_distribution": salary_band_distribution,
+}
+
+
+def register_report_views(table: DataFrame) -> list[str]:
+    """Name the department and band reports as replaceable temp views over ``table``.
+
+    The views are plans, not copies: ``spark.sql("SELECT * FROM dept_salary_summary")``
+    re-reads the table each time.
+    """
+    for name, fn in REPORT_VIEWS.items():
+        fn(table).createOrReplaceTempView(name)
+    return list(REPORT_VIEWS)
+
+
+def preview_rows(df: DataFrame, n: int = 5, key: str = "employee_id") -> DataFrame:
+    """Any ``n`` rows with all columns, picked by key for a stable preview."""
+    return df.orderBy(F.asc_nulls_last(key)).limit(n)

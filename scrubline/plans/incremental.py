@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +73,17 @@ def verdicts_against_state(batch: DataFrame, state: DataFrame, as_of: _dt.date =
     return flagged.withColumn("reason", reason).drop("_first_id", "_first_email", "_hire")
 
 
+def _write_days(df: DataFrame, path: str, partitions: int) -> None:
+    """Write rows into one folder per ``load_day``, replacing only the days present.
+
+    Range partitioning on (day, rec_id) keeps each task to a few neighbouring
+    days, so a day becomes a few files rather than one per task, and a busy
+    day is still split over several tasks.
+    """
+    laid = df.repartitionByRange(partitions, "load_day", "rec_id").sortWithinPartitions("load_day")
+    laid.write.mode("overwrite").partitionBy("load_day").parquet(path)
+
+
 class IncrementalLoader:
     """Day-by-day loader keeping its state under ``root``.
 
@@ -130,23 +142,24 @@ class IncrementalLoader:
         run = last + 1
         batch = raw.where(day.isin(days)).withColumn("load_day", day)
         state = self._state(last)
-        flagged = verdicts_against_state(batch, state, self.as_of)
-        flagged = flagged.checkpoint(eager=True)
+        flagged = verdicts_against_state(batch, state, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
         conf = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(conf, "static")
         self.spark.conf.set(conf, "dynamic")
         try:
             clean = standardize(flagged.where(F.col("reason").isNull()), self.as_of, keep=["load_day", "rec_id"])
-            clean.write.mode("overwrite").partitionBy("load_day").parquet(self._path("clean"))
+            _write_days(clean, self._path("clean"), n)
             rejected = flagged.where(F.col("reason").isNotNull()).select(
                 "load_day", "rec_id", "received_at", pipe_payload().alias("raw_data"),
                 F.col("reason").alias("reject_reason"),
                 F.lit(self.loaded_at).cast("timestamp_ntz").alias("rejected_at"),
             )
-            rejected.write.mode("overwrite").partitionBy("load_day").parquet(self._path("rejected"))
+            _write_days(rejected, self._path("rejected"), n)
         finally:
             self.spark.conf.set(conf, before)
+            flagged.unpersist()
 
         new_state = first_arrivals(state.unionByName(_keys(batch).select("kind", "key", *STAFF_ARRIVAL)))
         new_state.write.mode("overwrite").parquet(self._path("state", f"run={run}"))

@@ -52,3 +52,36 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
 def extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whole CSV export files, one row per file."""
     return read_table(spark, folder, "extract_files")
+
+
+# Options for a headed CSV export read as text: names from the header, no type
+# inference, quoted fields may hold commas, line breaks and doubled quotes.
+RAW_CSV_OPTIONS = {"header": "true", "inferSchema": "false", "escape": '"', "mode": "PERMISSIVE"}
+
+
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read headed CSV export files as all-text columns.
+
+    ``multi_line`` allows line breaks inside quoted fields; it reads each file
+    as one split, so with few large files turn it off when no field spans
+    lines.  Short rows are padded with NULL and surplus fields dropped.
+    """
+    return spark.read.options(**RAW_CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+
+
+def with_arrival_order(df: DataFrame, name: str = "_seq") -> DataFrame:
+    """Add an arrival ordinal for rows that carry none: file, then position in the file.
+
+    The file path and block offset come from the scan's metadata column and the
+    position from ``monotonically_increasing_id`` at the scan, so the order is
+    fixed once, before any shuffle.
+    """
+    meta = F.col("_metadata")
+    return df.withColumn(
+        name,
+        F.struct(
+            meta["file_path"].alias("file"),
+            meta["file_block_start"].alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+        ),
+    )

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +88,7 @@ class QualityStream:
         done_rejects = self._prior(os.path.join("state", "rejects"), batch_id, "rejects long")
         offset = done_rejects.agg(F.sum("rejects")).first()[0] or 0
 
-        flagged = verdicts_against_state(batch, state, self.as_of).checkpoint(eager=True)
+        flagged = verdicts_against_state(batch, state, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
         clean = standardize(flagged.where(F.col("reason").isNull()), self.as_of, keep=["rec_id"])
         self._write_once(clean, "clean", batch_id)
 
@@ -110,6 +111,7 @@ class QualityStream:
         )
         new_keys = first_arrivals(_keys(batch)).join(state.select("kind", "key"), ["kind", "key"], "left_anti")
         new_keys.write.mode("overwrite").parquet(self.path("state", "keys", f"batch_id={batch_id}"))
+        flagged.unpersist()
 
     def run(self, source: DataFrame, trigger_once: bool = True):
         """Start (or resume) the stream; with ``trigger_once`` drain what is there and stop."""

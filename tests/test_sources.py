@@ -99,3 +99,28 @@ def test_report_layout_round_trip(spark, medium, scratch):
         keys = [(r["department"] is not None, r["department"] or "", r["hire_date"] is not None, r["hire_date"] or 0)
                 for r in t]
         assert keys == sorted(keys)
+
+
+def test_raw_csv_reader_keeps_text_and_quoted_breaks(spark, scratch):
+    path = os.path.join(scratch, "in.csv")
+    # made-up export with a quoted comma, a doubled quote, a line break and a short row
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('employee_id,first_name,address\n001,"Ann, B","1 ""Main""\nSt"\n2,Bo\n')
+    from scrubline.sources.tables import read_raw_csv, with_arrival_order
+
+    df = with_arrival_order(read_raw_csv(spark, path))
+    rows = sorted(df.collect(), key=lambda r: r._seq.pos)
+    assert [r.employee_id for r in rows] == ["001", "2"]
+    assert rows[0].first_name == "Ann, B" and rows[0].address == '1 "Main"\nSt'
+    assert rows[1].address is None
+    assert dict(df.dtypes)["employee_id"] == "string"
+
+
+def test_report_views(spark, medium):
+    from scrubline.operators.reports import preview_rows, register_report_views
+
+    table = spark.read.parquet(os.path.join(medium, "staff_table.parquet"))
+    assert register_report_views(table) == ["dept_salary_summary", "salary_band_distribution"]
+    total = spark.sql("SELECT sum(employee_count) AS n FROM salary_band_distribution").first().n
+    assert total == table.count()
+    assert preview_rows(table).count() == 5
