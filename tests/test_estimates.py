@@ -146,3 +146,15 @@ def test_anomaly_scores_cover_every_row(raw):
     scores = record_anomaly_scores(raw)
     assert scores.count() == raw.count()
     assert scores.where("anomaly_score < 0").count() == 0
+
+
+def test_person_matcher_agrees_with_clear_cases(raw):
+    from scrubline.operators.matcher import anchor_pairs, learned_person_matcher
+
+    scored = learned_person_matcher(raw).join(anchor_pairs(raw), ["rec_id", "anchor_id"])
+    clear_same = scored.where("same_id = 1 AND same_email = 1")
+    clear_other = scored.where("same_id = 0 AND same_email = 0 AND first_sim < 0.5")
+    assert clear_same.agg(F.avg(F.col("same_person").cast("double"))).first()[0] >= 0.95
+    if clear_other.count():
+        assert clear_other.agg(F.avg(F.col("same_person").cast("double"))).first()[0] <= 0.2
+    assert scored.select("rec_id").distinct().count() == scored.count()
