@@ -4,12 +4,10 @@ A row is a duplicate when any earlier-arriving row, of any day, has its raw
 employee id or normalised email.  The state is one row per key with the
 arrival of its first row, so a day's verdicts need only that day's rows and
 the state, never the earlier days' rows.  A run processes every pending day
-at once (a daily run has one), writes each day's clean and rejected rows into
-its own ``load_day`` folder (dynamic partition overwrite replaces only the
-days written) and then commits: the new key state and the list of finished
-days are written under a new run number, and a run only counts once its
-commit row exists.  After a stop the next run starts from the first day no
-commit names.
+at once (a daily run has one), writes each day's clean and rejected rows and
+the new key state into new folders of its own, and then commits by appending
+the list of days it finished.  A run only counts once its commit rows exist.
+After a stop the next run starts from the first day no commit names.
 
 Because arrivals are totally ordered and the state holds, per key, the least
 arrival of every row loaded so far, rerunning a finished day gives the same
@@ -20,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,22 +73,26 @@ def verdicts_against_state(batch: DataFrame, state: DataFrame, as_of: _dt.date =
 
 
 def _write_days(df: DataFrame, path: str, partitions: int) -> None:
-    """Write rows into one folder per ``load_day``, replacing only the days present.
+    """Write rows into a new folder with one subfolder per ``load_day``.
 
     Range partitioning on (day, rec_id) keeps each task to a few neighbouring
     days, so a day becomes a few files rather than one per task, and a busy
     day is still split over several tasks.
     """
     laid = df.repartitionByRange(partitions, "load_day", "rec_id").sortWithinPartitions("load_day")
-    laid.write.mode("overwrite").partitionBy("load_day").parquet(path)
+    laid.write.mode("errorifexists").partitionBy("load_day").parquet(path)
 
 
 class IncrementalLoader:
     """Day-by-day loader keeping its state under ``root``.
 
-    Layout: ``root/clean`` and ``root/rejected`` (partitioned by ``load_day``),
-    ``root/state/run=N`` (the key state after run N) and ``root/commits``
-    (one row per finished day and the run that finished it).
+    Each run writes new folders only, named by a run id: ``root/clean/run_id=R``
+    and ``root/rejected/run_id=R`` (with one ``load_day`` subfolder per day),
+    and ``root/state/run_id=R`` (the key state after the run).  The run then
+    appends one row per day it finished to ``root/commits``.  Readers take, for
+    each day, the output of the latest committed run that wrote it, so a rerun
+    of a day replaces that day alone, and a run that stopped before its commit
+    is ignored.  Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: _dt.date = RUN_DATE,
@@ -115,16 +118,17 @@ class IncrementalLoader:
             return []
         return [r[0] for r in commits.select("load_day").distinct().orderBy("load_day").collect()]
 
-    def _last_run(self) -> int:
+    def _last_run(self) -> tuple[int, str | None]:
         commits = self._commits()
         if commits is None:
-            return 0
-        return commits.agg(F.max("run")).first()[0] or 0
+            return 0, None
+        row = commits.orderBy(F.desc("run")).select("run", "run_id").first()
+        return (row.run, row.run_id) if row else (0, None)
 
-    def _state(self, run: int) -> DataFrame:
-        if run == 0:
+    def _state(self, run_id: str | None) -> DataFrame:
+        if run_id is None:
             return self.spark.createDataFrame([], KEY_STATE_SCHEMA)
-        return self.spark.read.parquet(self._path("state", f"run={run}"))
+        return self.spark.read.parquet(self._path("state", f"run_id={run_id}"))
 
     def run(self, raw: DataFrame, days: list[_dt.date] | None = None) -> list[_dt.date]:
         """Load ``days`` (default: every arrival day no commit names yet); return them.
@@ -138,40 +142,45 @@ class IncrementalLoader:
             days = [d for d in present if d not in done]
         if not days:
             return []
-        last = self._last_run()
+        last, last_id = self._last_run()
         run = last + 1
+        run_id = f"{run:08d}-{uuid.uuid4().hex[:8]}"
         batch = raw.where(day.isin(days)).withColumn("load_day", day)
-        state = self._state(last)
+        state = self._state(last_id)
         flagged = verdicts_against_state(batch, state, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(conf, "static")
-        self.spark.conf.set(conf, "dynamic")
         try:
             clean = standardize(flagged.where(F.col("reason").isNull()), self.as_of, keep=["load_day", "rec_id"])
-            _write_days(clean, self._path("clean"), n)
+            _write_days(clean, self._path("clean", f"run_id={run_id}"), n)
             rejected = flagged.where(F.col("reason").isNotNull()).select(
                 "load_day", "rec_id", "received_at", pipe_payload().alias("raw_data"),
                 F.col("reason").alias("reject_reason"),
                 F.lit(self.loaded_at).cast("timestamp_ntz").alias("rejected_at"),
             )
-            _write_days(rejected, self._path("rejected"), n)
+            _write_days(rejected, self._path("rejected", f"run_id={run_id}"), n)
         finally:
-            self.spark.conf.set(conf, before)
             flagged.unpersist()
 
         new_state = first_arrivals(state.unionByName(_keys(batch).select("kind", "key", *STAFF_ARRIVAL)))
-        new_state.write.mode("overwrite").parquet(self._path("state", f"run={run}"))
-        commit = self.spark.createDataFrame([(d, run) for d in days], "load_day date, run long")
+        new_state.write.mode("errorifexists").parquet(self._path("state", f"run_id={run_id}"))
+        commit = self.spark.createDataFrame([(d, run, run_id) for d in days], "load_day date, run long, run_id string")
         commit.write.mode("append").parquet(self._path("commits"))
         return days
 
+    def _latest(self, name: str) -> DataFrame:
+        winners = self._commits().groupBy("load_day").agg(F.max(F.struct("run", "run_id")).alias("_w")).select(
+            "load_day", F.col("_w.run_id").alias("run_id")
+        )
+        rows = self.spark.read.parquet(self._path(name))
+        return rows.join(winners, ["run_id", "load_day"], "left_semi")
+
     def clean_rows(self) -> DataFrame:
-        """Every committed day's clean rows: ``load_day`` and the 20 columns."""
-        finished = self._commits().select("load_day").distinct()
-        clean = self.spark.read.parquet(self._path("clean"))
-        return clean.join(finished, "load_day", "left_semi").select("load_day", *CLEAN_COLUMNS)
+        """Every committed day's clean rows, from the latest run of each day."""
+        return self._latest("clean").select("load_day", *CLEAN_COLUMNS)
+
+    def rejected_rows(self) -> DataFrame:
+        """Every committed day's rejected rows, from the latest run of each day."""
+        return self._latest("rejected").select("load_day", "rec_id", "raw_data", "reject_reason", "rejected_at")
 
 
 def incremental_daily_load(raw: DataFrame, root: str, as_of: _dt.date = RUN_DATE) -> DataFrame:

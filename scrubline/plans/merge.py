@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,17 @@ from scrubline.functions.aggregates import rows
 from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import AUDIT_COLUMNS, CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
+from scrubline.sources.sinks import read_latest_version, write_new_version
 from scrubline.sources.tables import reject_log, staff_raw, staff_table
 
+_STAFF_TABLE_SCHEMA = (
+    "employee_id int, first_name string, last_name string, full_name string, email string, "
+    "email_domain string, hire_date date, job_title string, department string, salary decimal(10,2), "
+    "salary_band string, manager_id int, address string, city string, state string, zip_code string, "
+    "birth_date date, age int, tenure_years decimal(3,1), status string, created_at timestamp_ntz, "
+    "updated_at timestamp_ntz"
+)
+
 log = logging.getLogger(__name__)
 
 # Columns compared by the load diff.
@@ -73,16 +81,45 @@ def null_id_rows(clean: DataFrame) -> int:
     return clean.where(F.col("employee_id").isNull()).count()
 
 
-def replace_table_atomically(df: DataFrame, folder: str, version: str) -> str:
-    """Write ``df`` as a new version folder and return its path.
+def upsert_versioned_table(raw: DataFrame, root: str, loaded_at: _dt.datetime = DEFAULT_LOAD_TIME,
+                           as_of: _dt.date = RUN_DATE) -> int:
+    """Merge a run into the versioned staff table under ``root``; return the new version.
 
-    Readers use the newest complete version, so the table is swapped in one
-    step: a version folder only counts once Spark's commit has written its
-    ``_SUCCESS`` marker.
+    The merged rows are written as a new version, so the table is replaced in
+    one step.  Clean rows left out for a NULL id are logged.
     """
-    path = os.path.join(folder, f"version={version}")
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    spark = raw.sparkSession
+    existing = read_latest_version(spark, root)
+    if existing is None:
+        existing = spark.createDataFrame([], _STAFF_TABLE_SCHEMA)
+    clean = clean_with_arrival(raw, as_of)
+    left_out = null_id_rows(clean)
+    if left_out:
+        log.info("upsert leaves out %d clean rows with a NULL employee_id", left_out)
+    return write_new_version(upsert_staff(existing, clean, loaded_at), root)
+
+
+def append_to_reject_log(log_path: str, flagged: DataFrame, loaded_at: _dt.datetime = DEFAULT_LOAD_TIME) -> int:
+    """Append a run's new rejects to the Parquet reject log at ``log_path`` in one write.
+
+    One Spark write is one job commit, so either every new row lands or none.
+    Rows already appended for this load time are skipped, so a rerun adds
+    nothing.  Returns the number of rows appended.
+    """
+    spark = flagged.sparkSession
+    try:
+        current = spark.read.parquet(log_path)
+    except Exception:
+        current = spark.createDataFrame([], "reject_id long, raw_data string, reject_reason string, rejected_at timestamp_ntz")
+    top = current.agg(F.max("reject_id")).first()[0] or 0
+    ts = F.lit(loaded_at).cast("timestamp_ntz")
+    done = current.where(F.col("rejected_at") == ts).select("raw_data", "reject_reason")
+    fresh = quarantine(flagged, STAFF_ARRIVAL, loaded_at, first_id=top + 1, exclude=done).persist()
+    n = fresh.count()
+    if n:
+        fresh.write.mode("append").parquet(log_path)
+    fresh.unpersist()
+    return n
 
 
 def append_rejects(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 class TableSink:
     """Where a load writes one table.
 
-    ``kind`` is ``"path"`` (a folder of ``fmt`` files), ``"table"`` (a catalog
+    ``kind`` is ``"path"`` (a versioned folder: each load adds a new complete
+    version and readers take the newest, so nothing is deleted), ``"table"`` (a catalog
     table, created if absent, otherwise overwritten through ``insertInto`` so
     its definition stays) or ``"jdbc"`` (rows replaced by TRUNCATE then insert,
     keeping the table's DDL, indexes and views).  ``options`` go to the writer;
@@ -28,10 +29,14 @@ class TableSink:
 
 
 def replace_rows(df: DataFrame, sink: TableSink) -> None:
-    """Replace every row of the sink with ``df``, keeping the sink's definition."""
+    """Replace every row of the sink with ``df``, keeping the sink's definition.
+
+    A path sink gets a new version; a catalog table is overwritten in place by
+    ``insertInto``; a JDBC table is truncated and refilled.
+    """
     spark = df.sparkSession
     if sink.kind == "path":
-        df.write.mode("overwrite").format(sink.fmt).options(**sink.options).save(sink.target)
+        write_new_version(df, sink.target)
     elif sink.kind == "table":
         if spark.catalog.tableExists(sink.target):
             cols = spark.table(sink.target).columns
@@ -54,7 +59,7 @@ def replace_rows(df: DataFrame, sink: TableSink) -> None:
 def read_sink(spark: SparkSession, sink: TableSink) -> DataFrame:
     """Read a sink back for reporting."""
     if sink.kind == "path":
-        return spark.read.format(sink.fmt).options(**sink.options).load(sink.target)
+        return read_latest_version(spark, sink.target)
     if sink.kind == "table":
         return spark.table(sink.target)
     return spark.read.format("jdbc").options(**sink.options).option("dbtable", sink.target).load()
@@ -84,7 +89,7 @@ CSV_WRITE_OPTIONS = {
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write a folder of headed UTF-8 CSV files, one per task, columns in order."""
     out = df.select(*(columns or df.columns))
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_folder_as_text(spark: SparkSession, path: str) -> DataFrame:
@@ -107,9 +112,51 @@ def write_report_layout(table: DataFrame, path: str, partitions: int | None = No
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = ["salary_band", "status", "department", "hire_date"]
     laid = table.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("overwrite").partitionBy("salary_band", "status").parquet(path)
+    laid.write.mode("errorifexists").partitionBy("salary_band", "status").parquet(path)
 
 
 def read_report_layout(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a report layout back with the original column order and types."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+# --- versioned tables: swap a whole table in one step ---------------------------
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write finished (``_SUCCESS`` present)."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None when there is none."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(os.path.join(root, f"version={versions[-1]}"))
+
+
+def write_new_version(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next version of the table under ``root`` and return its number.
+
+    Readers take the newest version with a ``_SUCCESS`` marker, which Spark writes
+    only after every task has committed, so they see the old table or the whole
+    new one, never a mix.  Old versions stay for readers still using them.
+    """
+    versions = committed_versions(df.sparkSession, root)
+    number = (versions[-1] + 1) if versions else 1
+    df.write.mode("errorifexists").parquet(os.path.join(root, f"version={number}"))
+    return number

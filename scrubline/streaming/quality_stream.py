@@ -29,6 +29,7 @@ from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL
 from scrubline.plans.incremental import KEY_STATE_SCHEMA, _keys, first_arrivals, verdicts_against_state
 from scrubline.sources.export_files import parse_extract_files
+from scrubline.sources.sinks import read_latest_version
 from scrubline.sources.tables import table_path
 
 LATE_AFTER_HOURS = 24
@@ -68,10 +69,15 @@ class QualityStream:
         return os.path.join(self.root, *parts)
 
     def _write_once(self, df: DataFrame, sink: str, batch_id: int) -> None:
+        """Write a batch's folder unless a finished attempt already wrote it.
+
+        An attempt that stopped mid-write leaves only Spark's hidden temporary
+        files, which readers skip; the new attempt writes beside them.
+        """
         target = self.path(sink, f"batch_id={batch_id}")
         if _fs_exists(self.spark, os.path.join(target, "_SUCCESS")):
             return
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("append").parquet(target)
 
     def _prior(self, sink: str, batch_id: int, schema: str) -> DataFrame:
         try:
@@ -106,11 +112,9 @@ class QualityStream:
         self._write_once(verdicts, "verdicts", batch_id)
 
         count = flagged.where(F.col("reason").isNotNull()).count()
-        self.spark.createDataFrame([(count,)], "rejects long").write.mode("overwrite").parquet(
-            self.path("state", "rejects", f"batch_id={batch_id}")
-        )
+        self._write_once(self.spark.createDataFrame([(count,)], "rejects long"), os.path.join("state", "rejects"), batch_id)
         new_keys = first_arrivals(_keys(batch)).join(state.select("kind", "key"), ["kind", "key"], "left_anti")
-        new_keys.write.mode("overwrite").parquet(self.path("state", "keys", f"batch_id={batch_id}"))
+        self._write_once(new_keys, os.path.join("state", "keys"), batch_id)
         flagged.unpersist()
 
     def run(self, source: DataFrame, trigger_once: bool = True):
@@ -137,10 +141,13 @@ class QualityStream:
     # --- downstream streams ------------------------------------------------
 
     def _snapshot(self, name: str):
+        """Write each complete-mode result as a new version; readers take the newest."""
         target = self.path("results", name)
 
         def write(df: DataFrame, batch_id: int) -> None:
-            df.write.mode("overwrite").parquet(target)
+            version = os.path.join(target, f"version={batch_id + 1}")
+            if not _fs_exists(self.spark, os.path.join(version, "_SUCCESS")):
+                df.write.mode("append").parquet(version)
 
         return write
 
@@ -184,10 +191,8 @@ class QualityStream:
         return self._read_result("department_headcount", "department string, employees long")
 
     def _read_result(self, name: str, schema: str) -> DataFrame:
-        target = self.path("results", name)
-        if not _fs_exists(self.spark, target):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(target)
+        latest = read_latest_version(self.spark, self.path("results", name))
+        return latest if latest is not None else self.spark.createDataFrame([], schema)
 
 
 def late_records(raw_stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:

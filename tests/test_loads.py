@@ -15,7 +15,7 @@ from scrubline.plans.incremental import IncrementalLoader
 from scrubline.plans.load import load_quality_tables
 from scrubline.plans.merge import append_rejects, clean_with_arrival, upsert_staff
 from scrubline.plans.quality_load import staff_quality_load_query, staff_quality_rejects_query
-from scrubline.sources.sinks import TableSink
+from scrubline.sources.sinks import TableSink, read_sink
 from test_rules import EDGE_ROWS, base, edge_frame
 
 LOADED = dt.datetime(2025, 1, 2, 3, 4, 5)
@@ -26,16 +26,16 @@ def test_load_writes_both_tables_and_reruns_identically(spark, scratch):
     clean_path, rej_path = os.path.join(scratch, "clean"), os.path.join(scratch, "rejected")
     sinks = (TableSink("path", clean_path), TableSink("path", rej_path))
     first = load_quality_tables(raw, *sinks, order=["seq"], loaded_at=LOADED)
-    clean = spark.read.parquet(clean_path)
-    rejected = spark.read.parquet(rej_path)
+    clean = read_sink(spark, sinks[0])
+    rejected = read_sink(spark, sinks[1])
     assert first.clean_rows == clean.count() and first.rejected_rows == rejected.count()
     assert clean.columns == CLEAN_COLUMNS + ["created_at", "updated_at"]
     assert {r.created_at for r in clean.select("created_at").collect()} == {LOADED}
     assert sorted(r.reject_id for r in rejected.collect()) == list(range(1, rejected.count() + 1))
     snapshot = (sorted(map(tuple, clean.collect()), key=str), sorted(map(tuple, rejected.collect()), key=str))
     load_quality_tables(raw, *sinks, order=["seq"], loaded_at=LOADED)
-    again = (sorted(map(tuple, spark.read.parquet(clean_path).collect()), key=str),
-             sorted(map(tuple, spark.read.parquet(rej_path).collect()), key=str))
+    again = (sorted(map(tuple, read_sink(spark, sinks[0]).collect()), key=str),
+             sorted(map(tuple, read_sink(spark, sinks[1]).collect()), key=str))
     assert again == snapshot
 
 
@@ -93,3 +93,26 @@ def test_incremental_days_equal_whole_and_rerun_changes_nothing(spark, small, sc
     before = sorted(map(tuple, got.collect()), key=str)
     loader.run(raw, [days[third]])
     assert sorted(map(tuple, loader.clean_rows().collect()), key=str) == before
+
+
+def test_versioned_upsert_and_one_commit_append(spark, small, scratch):
+    from scrubline.plans.merge import append_to_reject_log, upsert_versioned_table
+    from scrubline.sources.sinks import committed_versions, read_latest_version
+
+    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+    root = os.path.join(scratch, "staff")
+    assert upsert_versioned_table(raw, root, LOADED) == 1
+    first = read_latest_version(spark, root)
+    assert upsert_versioned_table(raw, root, LOADED) == 2
+    assert committed_versions(spark, root) == [1, 2]
+    second = read_latest_version(spark, root)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+    log_path = os.path.join(scratch, "log")
+    spark.read.parquet(os.path.join(small, "reject_log.parquet")).write.parquet(log_path)
+    flagged = with_verdicts(raw)
+    added = append_to_reject_log(log_path, flagged, LOADED)
+    assert added == staff_quality_rejects_query(spark, small).count()
+    assert append_to_reject_log(log_path, flagged, LOADED) == 0
+    log = spark.read.parquet(log_path)
+    assert log.select("reject_id").distinct().count() == log.count()
