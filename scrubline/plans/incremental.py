@@ -32,6 +32,7 @@ from scrubline.operators.quarantine import pipe_payload
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL
 from scrubline.sources.tables import staff_raw
+from scrubline.plans.quality_load import STAFF_VERDICTS_SQL, _STANDARDIZED
 
 KEY_STATE_SCHEMA = "kind string, key string, received_at timestamp_ntz, rec_id long"
 
@@ -193,3 +194,11 @@ def incremental_daily_load(raw: DataFrame, root: str, as_of: _dt.date = RUN_DATE
 def incremental_daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental load of staff_raw into a fresh folder, returning the clean rows by day."""
     return incremental_daily_load(staff_raw(spark, folder), scratch_path(spark, "incremental-load"))
+
+
+# --- the same results in DuckDB SQL over views named after the tables ------------
+
+
+INCREMENTAL_DAILY_LOAD_SQL = (
+    f"SELECT CAST(received_at AS DATE) AS load_day, {_STANDARDIZED} FROM {STAFF_VERDICTS_SQL} WHERE reason IS NULL"
+)

@@ -20,6 +20,7 @@ from scrubline.operators.standardize import AUDIT_COLUMNS, CLEAN_COLUMNS, standa
 from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
 from scrubline.sources.sinks import read_latest_version, write_new_version
 from scrubline.sources.tables import reject_log, staff_raw, staff_table
+from scrubline.plans.quality_load import STAFF_QUALITY_REJECTS_SQL
 
 _STAFF_TABLE_SCHEMA = (
     "employee_id int, first_name string, last_name string, full_name string, email string, "
@@ -227,3 +228,14 @@ SELECT coalesce(o.employee_id, w.employee_id) AS employee_id,
        ELSE 'changed' END AS change
 FROM o FULL OUTER JOIN w ON o.employee_id = w.employee_id
 """
+
+
+# --- the same results in DuckDB SQL over views named after the tables ------------
+
+
+APPEND_REJECT_LOG_SQL = f"""
+SELECT reject_id, raw_data, reject_reason, rejected_at FROM reject_log
+UNION ALL
+SELECT (SELECT coalesce(max(reject_id), 0) FROM reject_log) + reject_id, raw_data, reject_reason, rejected_at
+FROM ({STAFF_QUALITY_REJECTS_SQL})
+"""

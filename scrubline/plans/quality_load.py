@@ -241,79 +241,4 @@ SELECT email_domain, count(*) AS employees,
 FROM staff_table GROUP BY email_domain
 """
 
-STREAM_QUALITY_SPLIT_SQL = f"SELECT rec_id, {_STANDARDIZED} FROM {STAFF_VERDICTS_SQL} WHERE reason IS NULL"
 
-INCREMENTAL_DAILY_LOAD_SQL = (
-    f"SELECT CAST(received_at AS DATE) AS load_day, {_STANDARDIZED} FROM {STAFF_VERDICTS_SQL} WHERE reason IS NULL"
-)
-
-STREAM_DEPARTMENT_HEADCOUNT_SQL = f"""
-SELECT department, count(*) AS employees FROM ({STAFF_QUALITY_LOAD_SQL}) GROUP BY department
-"""
-
-STREAM_REJECT_COUNTS_HOURLY_SQL = f"""
-SELECT date_trunc('hour', received_at) AS window_start, reason AS reject_reason, count(*) AS rejects
-FROM {STAFF_VERDICTS_SQL} WHERE reason IS NOT NULL GROUP BY 1, 2
-"""
-
-STREAM_LATE_RECORDS_SQL = """
-SELECT rec_id, extracted_at, received_at,
-       date_diff('microsecond', extracted_at, received_at) / 3600000000.0 AS lag_hours
-FROM staff_raw WHERE date_diff('microsecond', extracted_at, received_at) > 86400000000
-"""
-
-APPEND_REJECT_LOG_SQL = f"""
-SELECT reject_id, raw_data, reject_reason, rejected_at FROM reject_log
-UNION ALL
-SELECT (SELECT coalesce(max(reject_id), 0) FROM reject_log) + reject_id, raw_data, reject_reason, rejected_at
-FROM ({STAFF_QUALITY_REJECTS_SQL})
-"""
-
-_REASON_COUNTS_SQL = """
-       count(*) FILTER (WHERE reason = 'Missing critical field') AS missing_rows,
-       count(*) FILTER (WHERE reason = 'Duplicate employee_id or email') AS duplicate_rows,
-       count(*) FILTER (WHERE reason = 'Invalid email format') AS invalid_email_rows,
-       count(*) FILTER (WHERE reason = 'Future hire date') AS future_rows,
-       count(*) FILTER (WHERE reason = 'Unparseable hire date') AS unparseable_rows"""
-
-SOURCE_FILE_SCORECARD_SQL = f"""
-SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE reason IS NULL) AS clean_rows, {_REASON_COUNTS_SQL},
-       min(received_at) AS first_received_at, max(received_at) AS last_received_at
-FROM {STAFF_VERDICTS_SQL} GROUP BY source_file
-"""
-
-DEPARTMENT_QUALITY_SCORECARD_SQL = f"""
-SELECT {_sql_proper('department')} AS department, count(*) AS rows,
-       count(*) FILTER (WHERE reason IS NULL) AS clean_rows,
-       CAST(count(*) FILTER (WHERE reason IS NULL) AS DOUBLE) / count(*) AS pass_rate
-FROM {STAFF_VERDICTS_SQL} GROUP BY 1
-"""
-
-ID_CAST_COLLISIONS_SQL = f"""
-SELECT {_sql_id('employee_id')} AS employee_id, count(DISTINCT employee_id) AS raw_forms, count(*) AS rows
-FROM staff_raw WHERE {_sql_id('employee_id')} IS NOT NULL GROUP BY 1 HAVING count(DISTINCT employee_id) >= 2
-"""
-
-UNPARSEABLE_HIRE_DATES_SQL = f"""
-SELECT rec_id, hire_date FROM staff_raw
-WHERE NOT {_sql_blank('hire_date')} AND {_sql_date('hire_date')} IS NULL
-"""
-
-EMAIL_COLLISION_REPORT_SQL = """
-SELECT lower(trim(email, ' ')) AS email,
-       count(DISTINCT CASE WHEN trim(employee_id, ' ') <> '' THEN trim(employee_id, ' ') END) AS ids,
-       count(*) AS rows
-FROM staff_raw WHERE lower(trim(email, ' ')) <> '' GROUP BY 1
-HAVING count(DISTINCT CASE WHEN trim(employee_id, ' ') <> '' THEN trim(employee_id, ' ') END) >= 2
-"""
-
-SALARY_FORMAT_AUDIT_SQL = f"""
-SELECT CASE WHEN {_sql_blank('salary')} THEN 'blank'
-            WHEN regexp_full_match(salary, '[0-9]+([.][0-9]{{2}})?') THEN 'plain'
-            WHEN regexp_full_match(salary, '[$][0-9]+([.][0-9]{{2}})?') THEN 'dollar'
-            WHEN regexp_full_match(salary, '[0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]{{2}})?') THEN 'grouped'
-            WHEN regexp_full_match(salary, '[$][0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]{{2}})?') THEN 'dollar_grouped'
-            ELSE 'other' END AS salary_format,
-       count(*) AS rows, count({_sql_money('salary')}) AS parsed_rows
-FROM staff_raw GROUP BY 1
-"""

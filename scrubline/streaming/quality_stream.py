@@ -31,6 +31,7 @@ from scrubline.plans.incremental import KEY_STATE_SCHEMA, _keys, first_arrivals,
 from scrubline.sources.export_files import parse_extract_files
 from scrubline.sources.sinks import read_latest_version
 from scrubline.sources.tables import table_path
+from scrubline.plans.quality_load import STAFF_QUALITY_LOAD_SQL, STAFF_VERDICTS_SQL, _STANDARDIZED
 
 LATE_AFTER_HOURS = 24
 
@@ -258,3 +259,24 @@ def stream_extract_file_ingest_query(spark: SparkSession, folder: str) -> DataFr
     root = scratch_path(spark, "file-ingest")
     run_to_sink(parse_extract_files(files), os.path.join(root, "records"), os.path.join(root, "checkpoint"))
     return spark.read.parquet(os.path.join(root, "records"))
+
+
+# --- the same results in DuckDB SQL over views named after the tables ------------
+
+
+STREAM_QUALITY_SPLIT_SQL = f"SELECT rec_id, {_STANDARDIZED} FROM {STAFF_VERDICTS_SQL} WHERE reason IS NULL"
+
+STREAM_DEPARTMENT_HEADCOUNT_SQL = f"""
+SELECT department, count(*) AS employees FROM ({STAFF_QUALITY_LOAD_SQL}) GROUP BY department
+"""
+
+STREAM_REJECT_COUNTS_HOURLY_SQL = f"""
+SELECT date_trunc('hour', received_at) AS window_start, reason AS reject_reason, count(*) AS rejects
+FROM {STAFF_VERDICTS_SQL} WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_LATE_RECORDS_SQL = """
+SELECT rec_id, extracted_at, received_at,
+       date_diff('microsecond', extracted_at, received_at) / 3600000000.0 AS lag_hours
+FROM staff_raw WHERE date_diff('microsecond', extracted_at, received_at) > 86400000000
+"""

@@ -16,16 +16,16 @@ CASES = [
     (quality_load.staff_quality_rejects_query, quality_load.STAFF_QUALITY_REJECTS_SQL),
     (quality_load.run_metrics_query, quality_load.RUN_METRICS_SQL),
     (quality_load.email_domain_summary_query, quality_load.EMAIL_DOMAIN_SUMMARY_SQL),
-    (audits.source_file_scorecard_query, quality_load.SOURCE_FILE_SCORECARD_SQL),
-    (audits.department_quality_scorecard_query, quality_load.DEPARTMENT_QUALITY_SCORECARD_SQL),
-    (audits.id_cast_collisions_query, quality_load.ID_CAST_COLLISIONS_SQL),
-    (audits.unparseable_hire_dates_query, quality_load.UNPARSEABLE_HIRE_DATES_SQL),
-    (audits.email_collision_report_query, quality_load.EMAIL_COLLISION_REPORT_SQL),
-    (audits.salary_format_audit_query, quality_load.SALARY_FORMAT_AUDIT_SQL),
+    (audits.source_file_scorecard_query, audits.SOURCE_FILE_SCORECARD_SQL),
+    (audits.department_quality_scorecard_query, audits.DEPARTMENT_QUALITY_SCORECARD_SQL),
+    (audits.id_cast_collisions_query, audits.ID_CAST_COLLISIONS_SQL),
+    (audits.unparseable_hire_dates_query, audits.UNPARSEABLE_HIRE_DATES_SQL),
+    (audits.email_collision_report_query, audits.EMAIL_COLLISION_REPORT_SQL),
+    (audits.salary_format_audit_query, audits.SALARY_FORMAT_AUDIT_SQL),
     (audits.redelivered_file_audit_query, audits.REDELIVERED_FILE_AUDIT_SQL),
     (audits.column_profile_query, audits.COLUMN_PROFILE_SQL),
     (audits.late_extract_audit_query, audits.LATE_EXTRACT_AUDIT_SQL),
-    (merge.append_reject_log_query, quality_load.APPEND_REJECT_LOG_SQL),
+    (merge.append_reject_log_query, merge.APPEND_REJECT_LOG_SQL),
     (merge.upsert_staff_table_query, merge.UPSERT_STAFF_TABLE_SQL),
     (merge.load_diff_query, merge.LOAD_DIFF_SQL),
     (history.staff_change_history_query, history.STAFF_CHANGE_HISTORY_SQL),
