@@ -336,6 +336,15 @@ def salary_outliers(table: DataFrame, threshold: float = 3.0) -> DataFrame:
     ).select("employee_id", "department", "salary", z.alias("z"))
 
 
+SALARY_OUTLIERS_SQL = """
+WITH s AS (SELECT department, avg(CAST(salary AS DOUBLE)) AS m, stddev_pop(CAST(salary AS DOUBLE)) AS sd
+           FROM staff_table WHERE salary IS NOT NULL GROUP BY department)
+SELECT t.employee_id, t.department, t.salary, (CAST(t.salary AS DOUBLE) - s.m) / s.sd AS z
+FROM staff_table t JOIN s ON t.department IS NOT DISTINCT FROM s.department
+WHERE t.salary IS NOT NULL AND s.sd > 0 AND abs(CAST(t.salary AS DOUBLE) - s.m) > 3 * s.sd
+"""
+
+
 # --- audits of the loaded table ------------------------------------------------
 
 def future_hire_audit(table: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:

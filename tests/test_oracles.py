@@ -40,6 +40,7 @@ CASES = [
     (reports.hires_by_month_query, reports.HIRES_BY_MONTH_SQL),
     (reports.salary_percentiles_by_department_query, reports.SALARY_PERCENTILES_BY_DEPARTMENT_SQL),
     (reports.top_paid_per_department_query, reports.TOP_PAID_PER_DEPARTMENT_SQL),
+    (reports.salary_outliers_query, reports.SALARY_OUTLIERS_SQL),
     (reports.future_hire_audit_query, reports.FUTURE_HIRE_AUDIT_SQL),
     (reports.duplicate_id_audit_query, reports.DUPLICATE_ID_AUDIT_SQL),
     (reports.age_profile_query, reports.AGE_PROFILE_SQL),

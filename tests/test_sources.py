@@ -124,3 +124,22 @@ def test_report_views(spark, medium):
     total = spark.sql("SELECT sum(employee_count) AS n FROM salary_band_distribution").first().n
     assert total == table.count()
     assert preview_rows(table).count() == 5
+
+
+def test_csv_files_load_equals_rules_over_python_parsed_records(spark, medium):
+    from scrubline.operators.standardize import standardize
+    from scrubline.operators.verdicts import with_verdicts
+    from scrubline.plans.load import FILE_ARRIVAL, csv_files_quality_load, csv_files_rejects
+
+    files = spark.read.parquet(os.path.join(medium, "extract_files.parquet"))
+    arrivals = {r.file_id: r.received_at for r in files.select("file_id", "received_at").collect()}
+    parsed = python_parse([(r.file_id, r.body) for r in files.collect()])
+    schema = "file_id long, record_no int, " + ", ".join(f"{f} string" for f in RECORD_FIELDS) + ", received_at timestamp_ntz"
+    records = spark.createDataFrame([(*r, arrivals[r[0]]) for r in parsed], schema)
+    flagged = with_verdicts(records, FILE_ARRIVAL)
+    want = standardize(flagged.where("reason IS NULL"), keep=["file_id", "record_no"])
+    got = csv_files_quality_load(files)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    rejects = csv_files_rejects(files)
+    assert got.count() + rejects.count() == len(parsed)
+    assert sorted(r.reject_id for r in rejects.collect()) == list(range(1, rejects.count() + 1))
