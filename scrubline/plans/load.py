@@ -34,7 +34,7 @@ from scrubline.sources.sinks import (
     write_csv,
     write_report_layout,
 )
-from scrubline.sources.tables import extract_files, staff_raw, staff_table
+from scrubline.sources.tables import extract_files, staff_table
 
 log = logging.getLogger(__name__)
 
