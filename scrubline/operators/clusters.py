@@ -12,6 +12,7 @@ row of it and no row is smaller than its representatives.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +58,11 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
     id_key = F.when(F.trim("employee_id") != "", F.col("employee_id"))
     email = normalize_email("email")
     email_key = F.when(email != "", email)
-    keyed = _cut(raw.select("rec_id", id_key.alias("_idk"), email_key.alias("_emk")))
+    keyed = raw.select("rec_id", id_key.alias("_idk"), email_key.alias("_emk")).persist(StorageLevel.MEMORY_AND_DISK)
     rep_id = keyed.where(F.col("_idk").isNotNull()).groupBy("_idk").agg(F.min("rec_id").alias("_a"))
     rep_em = keyed.where(F.col("_emk").isNotNull()).groupBy("_emk").agg(F.min("rec_id").alias("_b"))
-    reps = _cut(keyed.join(rep_id, "_idk", "left").join(rep_em, "_emk", "left").select("rec_id", "_a", "_b"))
+    reps = keyed.join(rep_id, "_idk", "left").join(rep_em, "_emk", "left").select("rec_id", "_a", "_b")
+    reps = reps.persist(StorageLevel.MEMORY_AND_DISK)
     edges = reps.where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).select(
         F.col("_a").alias("src"), F.col("_b").alias("dst")
     ).distinct()
