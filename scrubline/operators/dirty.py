@@ -38,7 +38,7 @@ def draw(seed: int, tag: str, key: Column) -> Column:
 
 
 def _money_text(amount: Column, u: Column) -> Column:
-    whole = F.floor(amount).cast("long")
+    whole = amount.cast("long")
     plain = whole.cast("string")
     grouped = F.format_number(whole, 0)
     return (

@@ -143,3 +143,23 @@ def test_csv_files_load_equals_rules_over_python_parsed_records(spark, medium):
     rejects = csv_files_rejects(files)
     assert got.count() + rejects.count() == len(parsed)
     assert sorted(r.reject_id for r in rejects.collect()) == list(range(1, rejects.count() + 1))
+
+
+def test_json_payload_round_trips(spark, medium):
+    from scrubline.plans.quality_load import rejects_with_json_payload_query
+
+    raw = spark.read.parquet(os.path.join(medium, "staff_raw.parquet"))
+    rejected = rejects_with_json_payload_query(spark, medium)
+    back = rejected.select("reject_id", F.from_json("raw_json", "map<string,string>").alias("m"))
+    ordered = rejected.select(F.regexp_extract_all("raw_json", F.lit('"([a-z_]+)":'), 1).alias("keys")).collect()
+    for r in ordered[:200]:
+        assert r.keys == [f for f in RECORD_FIELDS if f in r.keys]
+    # every non-NULL field of a rejected row comes back exactly
+    from scrubline.operators.verdicts import with_verdicts
+
+    flagged = with_verdicts(raw).where("reason IS NOT NULL")
+    fields = flagged.select(F.map_from_entries(F.filter(F.array(*[
+        F.struct(F.lit(f).alias("k"), F.col(f).alias("v")) for f in RECORD_FIELDS]), lambda e: e["v"].isNotNull())).alias("m"))
+    want = sorted(tuple(sorted(r.m.items())) for r in fields.collect())
+    got = sorted(tuple(sorted(r.m.items())) for r in back.collect())
+    assert got == want
