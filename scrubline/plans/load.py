@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
-from scrubline.operators.contract import REJECT_CONTRACT, STAFF_CONTRACT, check_contract
+from scrubline.operators.contract import (
+    REJECT_CONTRACT,
+    STAFF_CONTRACT,
+    check_contract,
+    primary_key_violations,
+    unique_violations,
+)
 from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
@@ -203,3 +209,57 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+def load_precheck(clean: DataFrame) -> DataFrame:
+    """``(check, column_name, violations)`` for every contract check of a load candidate.
+
+    The same checks the load runs before writing, as a report: primary key
+    groups, duplicated emails, NULLs in required columns and over-long values,
+    zero rows included, so a data team sees what would stop the load.
+    """
+    key = primary_key_violations(clean, STAFF_CONTRACT.key).agg(F.count(F.lit(1)).alias("violations"))
+    key = key.select(F.lit("primary_key").alias("check"), F.lit(STAFF_CONTRACT.key).alias("column_name"), "violations")
+    parts = [key]
+    for col in STAFF_CONTRACT.unique:
+        u = unique_violations(clean, col).agg(F.count(F.lit(1)).alias("violations"))
+        parts.append(u.select(F.lit("unique").alias("check"), F.lit(col).alias("column_name"), "violations"))
+    exprs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in STAFF_CONTRACT.not_null]
+    exprs += [F.count_if(F.char_length(F.col(c)) > F.lit(n)).alias(f"w_{c}") for c, n in STAFF_CONTRACT.widths.items()]
+    pairs = [f"'not_null', '{c}', nn_{c}" for c in STAFF_CONTRACT.not_null]
+    pairs += [f"'width', '{c}', w_{c}" for c in STAFF_CONTRACT.widths]
+    counts = clean.agg(*exprs).select(
+        F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (check, column_name, violations)")
+    )
+    out = parts[0]
+    for p in parts[1:] + [counts]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_precheck_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract checks of the clean rows one quality run over staff_raw would load."""
+    from scrubline.plans.quality_load import staff_quality_load_query
+
+    return load_precheck(staff_quality_load_query(spark, folder))
+
+
+# --- the same result in DuckDB SQL over a view named ``staff_raw`` ---------------
+
+def _precheck_sql() -> str:
+    from scrubline.plans.quality_load import STAFF_QUALITY_LOAD_SQL
+
+    parts = [
+        "SELECT 'primary_key' AS \"check\", 'employee_id' AS column_name, "
+        "(SELECT count(*) FROM (SELECT employee_id FROM c GROUP BY employee_id "
+        "HAVING employee_id IS NULL OR count(*) > 1)) AS violations",
+        "SELECT 'unique', 'email', (SELECT count(*) FROM (SELECT email FROM c WHERE email IS NOT NULL "
+        "GROUP BY email HAVING count(*) > 1))",
+    ]
+    parts += [f"SELECT 'not_null', '{col}', count(*) FILTER (WHERE {col} IS NULL) FROM c" for col in STAFF_CONTRACT.not_null]
+    parts += [f"SELECT 'width', '{col}', count(*) FILTER (WHERE length({col}) > {n}) FROM c"
+              for col, n in STAFF_CONTRACT.widths.items()]
+    return f"WITH c AS ({STAFF_QUALITY_LOAD_SQL}) " + " UNION ALL ".join(parts)
+
+
+LOAD_PRECHECK_SQL = _precheck_sql()

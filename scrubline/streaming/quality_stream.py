@@ -235,6 +235,11 @@ def stream_quality_split_query(spark: SparkSession, folder: str) -> DataFrame:
     return _split(spark, folder).clean_rows()
 
 
+def stream_quality_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine sink of the streaming quality split over staff_raw."""
+    return _split(spark, folder).quarantine_rows()
+
+
 def stream_reject_counts_hourly_query(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly reject counts per reason from the streaming quality split."""
     return _split(spark, folder).hourly_rejects()

@@ -8,13 +8,14 @@ import pytest
 
 from helpers import same_as_sql
 from scrubline.operators import audits, contract, history, reports
-from scrubline.plans import merge, quality_load
+from scrubline.plans import load, merge, quality_load
 
 CASES = [
     (quality_load.record_verdicts_query, quality_load.RECORD_VERDICTS_SQL),
     (quality_load.staff_quality_load_query, quality_load.STAFF_QUALITY_LOAD_SQL),
     (quality_load.staff_quality_rejects_query, quality_load.STAFF_QUALITY_REJECTS_SQL),
     (quality_load.run_metrics_query, quality_load.RUN_METRICS_SQL),
+    (load.load_precheck_query, load.LOAD_PRECHECK_SQL),
     (quality_load.email_domain_summary_query, quality_load.EMAIL_DOMAIN_SUMMARY_SQL),
     (audits.source_file_scorecard_query, audits.SOURCE_FILE_SCORECARD_SQL),
     (audits.department_quality_scorecard_query, audits.DEPARTMENT_QUALITY_SCORECARD_SQL),
