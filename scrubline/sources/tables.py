@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +13,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy work at least ``min_partitions`` tasks (default: the cluster's cores).
 
-    A large table already scans as many splits as it has row groups, and is
+    A large table already scans as many splits as it has row groups and is
     returned as it is.  A table stored in fewer row groups than there are cores
-    is small by construction; it would keep its parsing and rule checks on a few
-    cores, so it is spread by a row hash (deterministic, no sort) and kept in
-    memory and on disk, so the plan's several branches read it once.
+    would keep its parsing and rule checks on a few cores, so it is
+    hash-partitioned on ``key`` (a unique column: deterministic, no sort).  The
+    exchange sits above the scan, so each branch still reads only its columns
+    and filters still reach the Parquet reader.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= n:
         return df
-    return df.repartition(n, F.xxhash64(*[F.col(c) for c in df.columns])).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(n, F.col(key))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of a folder; Catalyst prunes columns and pushes filters."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def staff_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw export rows: landing columns plus the 15 text record fields."""
-    return read_table(spark, folder, "staff_raw")
+    """Raw export rows: landing columns plus the 15 text record fields (spread on ``rec_id``)."""
+    return spread(read_table(spark, folder, "staff_raw"), "rec_id")
 
 
 def staff_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +50,8 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole CSV export files, one row per file."""
-    return read_table(spark, folder, "extract_files")
+    """Whole CSV export files, one row per file (spread on ``file_id``)."""
+    return spread(read_table(spark, folder, "extract_files"), "file_id")
 
 
 # Options for a headed CSV export read as text: names from the header, no type
