@@ -59,11 +59,12 @@ class QualityStream:
     """Streaming quality split under ``root``: sinks, key state and checkpoints."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: _dt.date = RUN_DATE,
-                 loaded_at: _dt.datetime = DEFAULT_LOAD_TIME):
+                 loaded_at: _dt.datetime = DEFAULT_LOAD_TIME, compact_every: int = 16):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.loaded_at = loaded_at
+        self.compact_every = compact_every
         checkpoint_root(spark)
 
     def path(self, *parts: str) -> str:
@@ -87,11 +88,56 @@ class QualityStream:
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("batch_id") < batch_id).drop("batch_id")
 
+    def _compactions(self) -> list[int]:
+        """Batch ids up to which the key state has been compacted, committed ones only."""
+        root = self.path("state", "keys_compact")
+        if not _fs_exists(self.spark, root):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(root)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def _prior_keys(self, batch_id: int) -> DataFrame:
+        """Key state before ``batch_id``: the newest compaction plus the batches after it."""
+        done = [u for u in self._compactions() if u < batch_id]
+        tail = self._prior(os.path.join("state", "keys"), batch_id, KEY_STATE_SCHEMA)
+        if not done:
+            return tail
+        upto = done[-1]
+        base = self.spark.read.parquet(self.path("state", "keys_compact", f"upto={upto}"))
+        try:
+            later = self.spark.read.parquet(self.path("state", "keys")).where(
+                (F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)
+            ).drop("batch_id")
+        except Exception:
+            return base
+        return base.unionByName(later)
+
+    def _maybe_compact(self, batch_id: int) -> None:
+        """Every ``compact_every`` batches, fold the per-batch key files into one table.
+
+        Without it each micro-batch would list and read one small file set per
+        earlier batch.  The compaction is a new folder; older files stay.
+        """
+        if (batch_id + 1) % self.compact_every:
+            return
+        target = self.path("state", "keys_compact", f"upto={batch_id}")
+        if _fs_exists(self.spark, os.path.join(target, "_SUCCESS")):
+            return
+        self._prior_keys(batch_id + 1).write.mode("append").parquet(target)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Judge one micro-batch against earlier ones and write its outputs."""
         if _fs_exists(self.spark, self.path("state", "keys", f"batch_id={batch_id}", "_SUCCESS")):
+            self._maybe_compact(batch_id)
             return
-        state = self._prior(os.path.join("state", "keys"), batch_id, KEY_STATE_SCHEMA)
+        state = self._prior_keys(batch_id)
         done_rejects = self._prior(os.path.join("state", "rejects"), batch_id, "rejects long")
         offset = done_rejects.agg(F.sum("rejects")).first()[0] or 0
 
@@ -117,6 +163,7 @@ class QualityStream:
         new_keys = first_arrivals(_keys(batch)).join(state.select("kind", "key"), ["kind", "key"], "left_anti")
         self._write_once(new_keys, os.path.join("state", "keys"), batch_id)
         flagged.unpersist()
+        self._maybe_compact(batch_id)
 
     def run(self, source: DataFrame, trigger_once: bool = True):
         """Start (or resume) the stream; with ``trigger_once`` drain what is there and stop."""

@@ -34,7 +34,7 @@ def test_split_stream_with_restart_equals_batch(spark, small, scratch):
     os.makedirs(source_dir)
     staged = os.path.join(scratch, "staged")
     land(raw, staged, 4)
-    stream = QualityStream(spark, os.path.join(scratch, "stream"))
+    stream = QualityStream(spark, os.path.join(scratch, "stream"), compact_every=2)
     parts = sorted(os.listdir(staged))
     for name in parts[:2]:
         for f in os.listdir(os.path.join(staged, name)):
@@ -46,9 +46,10 @@ def test_split_stream_with_restart_equals_batch(spark, small, scratch):
             if f.endswith(".parquet"):
                 os.link(os.path.join(staged, name, f), os.path.join(source_dir, f"{name}-{f}"))
         time.sleep(0.05)
-    stream = QualityStream(spark, os.path.join(scratch, "stream"))
+    stream = QualityStream(spark, os.path.join(scratch, "stream"), compact_every=2)
     stream.run(parquet_stream(spark, source_dir, raw.schema, max_files=1))
     assert len(os.listdir(os.path.join(scratch, "stream", "clean"))) >= 4
+    assert stream._compactions()
     got = stream.clean_rows().drop("rec_id")
     assert rows_of(got.collect()) == rows_of(staff_quality_load_query(spark, small).collect())
     assert rows_of(stream.quarantine_rows().collect()) == rows_of(staff_quality_rejects_query(spark, small).collect())
