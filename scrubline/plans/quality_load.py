@@ -242,3 +242,14 @@ FROM staff_table GROUP BY email_domain
 """
 
 
+
+_JSON_FIELDS = ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN '\"{c}\":' || to_json({c}) END" for c in _RECORD.split(", ")
+)
+
+REJECTS_WITH_JSON_PAYLOAD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY received_at, rec_id) AS BIGINT) AS reject_id,
+       '{{' || concat_ws(',', {_JSON_FIELDS}) || '}}' AS raw_json, reason AS reject_reason,
+       TIMESTAMP '2025-01-01 02:00:00' AS rejected_at
+FROM {STAFF_VERDICTS_SQL} WHERE reason IS NOT NULL
+"""

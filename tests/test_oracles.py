@@ -15,6 +15,7 @@ CASES = [
     (quality_load.staff_quality_load_query, quality_load.STAFF_QUALITY_LOAD_SQL),
     (quality_load.staff_quality_rejects_query, quality_load.STAFF_QUALITY_REJECTS_SQL),
     (quality_load.run_metrics_query, quality_load.RUN_METRICS_SQL),
+    (quality_load.rejects_with_json_payload_query, quality_load.REJECTS_WITH_JSON_PAYLOAD_SQL),
     (load.load_precheck_query, load.LOAD_PRECHECK_SQL),
     (quality_load.email_domain_summary_query, quality_load.EMAIL_DOMAIN_SUMMARY_SQL),
     (audits.source_file_scorecard_query, audits.SOURCE_FILE_SCORECARD_SQL),
