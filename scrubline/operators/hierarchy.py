@@ -223,3 +223,42 @@ def manager_cycles_query(spark: SparkSession, folder: str) -> DataFrame:
 def org_subtree_headcount_query(spark: SparkSession, folder: str) -> DataFrame:
     """Org subtree headcount over the staff_table table in ``folder``."""
     return org_subtree_headcount(staff_table(spark, folder))
+
+
+# --- the same results in DuckDB SQL over a view named ``staff_table`` ------------
+# A recursive walk from every id, capped at the number of ids: a chain without a
+# cycle is shorter than that, so reaching the cap means the walk never ends.
+
+_WALK_SQL = """
+WITH RECURSIVE ids AS (
+  SELECT employee_id AS node, min(manager_id) AS m FROM staff_table WHERE employee_id IS NOT NULL GROUP BY 1),
+e AS (SELECT node, CASE WHEN m IN (SELECT node FROM ids) THEN m END AS parent FROM ids),
+n AS (SELECT count(*) AS n FROM e),
+walk(start, cur, steps) AS (
+  SELECT node, node, 0 FROM e
+  UNION ALL
+  SELECT w.start, e.parent, w.steps + 1 FROM walk w JOIN e ON e.node = w.cur, n
+  WHERE e.parent IS NOT NULL AND w.steps < n.n)
+"""
+
+ORG_CHAIN_DEPTH_SQL = _WALK_SQL + """,
+last AS (SELECT start, max(steps) AS s FROM walk GROUP BY start)
+SELECT l.start AS employee_id,
+       CAST(CASE WHEN l.s < n.n THEN l.s END AS INTEGER) AS depth,
+       CAST(CASE WHEN l.s < n.n THEN w.cur END AS INTEGER) AS top_id,
+       l.s >= n.n AS endless
+FROM last l JOIN walk w ON w.start = l.start AND w.steps = l.s, n
+"""
+
+MANAGER_CYCLES_SQL = _WALK_SQL + """,
+back AS (SELECT start, min(steps) AS len FROM walk WHERE steps > 0 AND cur = start GROUP BY start)
+SELECT b.start AS member_id, CAST(min(w.cur) AS INTEGER) AS cycle_id, CAST(b.len AS INTEGER) AS cycle_length
+FROM back b JOIN walk w ON w.start = b.start AND w.steps BETWEEN 1 AND b.len
+GROUP BY b.start, b.len
+"""
+
+ORG_SUBTREE_HEADCOUNT_SQL = _WALK_SQL + """,
+reach AS (SELECT cur AS node, count(DISTINCT start) AS below FROM walk WHERE start <> cur GROUP BY cur)
+SELECT e.node AS employee_id, CAST(coalesce(r.below, 0) AS BIGINT) AS below
+FROM e LEFT JOIN reach r ON r.node = e.node
+"""
