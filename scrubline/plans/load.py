@@ -263,3 +263,15 @@ def _precheck_sql() -> str:
 
 
 LOAD_PRECHECK_SQL = _precheck_sql()
+
+
+def _export_sql() -> str:
+    from scrubline.plans.quality_load import STAFF_QUALITY_LOAD_SQL
+
+    cols = ", ".join(f"nullif(CAST({c} AS VARCHAR), '') AS {c}" for c in CLEAN_COLUMNS)
+    return f"SELECT {cols} FROM ({STAFF_QUALITY_LOAD_SQL})"
+
+
+EXPORT_CLEAN_CSV_SQL = _export_sql()
+
+WRITE_REPORT_LAYOUT_SQL = "SELECT * FROM staff_table"
