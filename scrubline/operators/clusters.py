@@ -81,3 +81,27 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
 def duplicate_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate clusters over the staff_raw table in ``folder``."""
     return duplicate_clusters(staff_raw(spark, folder))
+
+
+# --- the same result in DuckDB SQL over a view named ``staff_raw`` ---------------
+# Every row is linked to the first row of each of its keys; the recursive walk
+# collects everything reachable, whose least rec_id names the cluster.  It keeps
+# one row per (row, reachable row), so it is for checking small tables only.
+
+DUPLICATE_CLUSTERS_SQL = """
+WITH RECURSIVE k AS (
+  SELECT rec_id,
+         CASE WHEN trim(employee_id, ' ') <> '' THEN employee_id END AS idk,
+         CASE WHEN lower(trim(email, ' ')) <> '' THEN lower(trim(email, ' ')) END AS emk
+  FROM staff_raw),
+edges AS (
+  SELECT rec_id AS a, min(rec_id) OVER (PARTITION BY idk) AS b FROM k WHERE idk IS NOT NULL
+  UNION
+  SELECT rec_id, min(rec_id) OVER (PARTITION BY emk) FROM k WHERE emk IS NOT NULL),
+und AS (SELECT a, b FROM edges WHERE a <> b UNION SELECT b, a FROM edges WHERE a <> b),
+reach(r, l) AS (
+  SELECT rec_id, rec_id FROM k
+  UNION
+  SELECT reach.r, und.b FROM reach JOIN und ON und.a = reach.l)
+SELECT r AS rec_id, min(l) AS cluster_id FROM reach GROUP BY r
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import same_as_sql
-from scrubline.operators import audits, contract, hierarchy, history, reports
+from scrubline.operators import audits, clusters, contract, hierarchy, history, reports
 from scrubline.plans import load, merge, quality_load
 
 CASES = [
@@ -31,6 +31,7 @@ CASES = [
     (merge.upsert_staff_table_query, merge.UPSERT_STAFF_TABLE_SQL),
     (merge.load_diff_query, merge.LOAD_DIFF_SQL),
     (history.staff_change_history_query, history.STAFF_CHANGE_HISTORY_SQL),
+    (clusters.duplicate_clusters_query, clusters.DUPLICATE_CLUSTERS_SQL),
     (hierarchy.org_chain_depth_query, hierarchy.ORG_CHAIN_DEPTH_SQL),
     (hierarchy.manager_cycles_query, hierarchy.MANAGER_CYCLES_SQL),
     (hierarchy.org_subtree_headcount_query, hierarchy.ORG_SUBTREE_HEADCOUNT_SQL),
