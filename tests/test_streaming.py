@@ -79,3 +79,27 @@ def test_late_records_stream(spark, small, scratch):
     lag = F.expr("timestampdiff(MICROSECOND, extracted_at, received_at)")
     assert got.count() == raw.where(lag > 24 * 3600 * 1_000_000).count()
     assert got.select("rec_id").distinct().count() == got.count()
+
+
+def test_stop_between_sinks_then_replay(spark, small, scratch):
+    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+    stream = QualityStream(spark, os.path.join(scratch, "stream"))
+    real = stream._write_once
+    calls = []
+
+    def stop_after_first(df, sink, batch_id):
+        if calls:
+            raise RuntimeError("stopped")  # made-up failure between two sinks
+        calls.append(sink)
+        real(df, sink, batch_id)
+
+    stream._write_once = stop_after_first
+    try:
+        stream.process(raw, 0)
+    except RuntimeError:
+        pass
+    stream._write_once = real
+    stream.process(raw, 0)
+    got = stream.clean_rows().drop("rec_id")
+    assert rows_of(got.collect()) == rows_of(staff_quality_load_query(spark, small).collect())
+    assert rows_of(stream.quarantine_rows().collect()) == rows_of(staff_quality_rejects_query(spark, small).collect())
