@@ -116,3 +116,30 @@ def test_versioned_upsert_and_one_commit_append(spark, small, scratch):
     assert append_to_reject_log(log_path, flagged, LOADED) == 0
     log = spark.read.parquet(log_path)
     assert log.select("reject_id").distinct().count() == log.count()
+
+
+def test_incremental_stop_before_commit_is_redone(spark, small, scratch):
+    import scrubline.plans.incremental as inc
+
+    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+    loader = IncrementalLoader(spark, os.path.join(scratch, "inc"))
+    real = inc.first_arrivals
+    calls = []
+
+    def stop_at_state(keys):
+        calls.append(1)
+        if len(calls) == 2:  # the state write comes after the day outputs
+            raise RuntimeError("stopped")  # made-up failure before the commit
+        return real(keys)
+
+    inc.first_arrivals = stop_at_state
+    try:
+        with pytest.raises(RuntimeError):
+            loader.run(raw)
+    finally:
+        inc.first_arrivals = real
+    assert loader.finished_days() == []
+    loader.run(raw)
+    got = loader.clean_rows().drop("load_day")
+    want = staff_quality_load_query(spark, small)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
