@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Run date used for "future", age and tenure unless a caller passes another.
 RUN_DATE = _dt.date(2025, 1, 1)
@@ -45,3 +45,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, cut from its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

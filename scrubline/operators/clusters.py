@@ -4,75 +4,77 @@ Rows are never paired with each other.  Each key value (a raw id or a
 normalised email) is represented by the smallest ``rec_id`` holding it, found
 with a partial aggregation; every row then contributes at most one edge, from
 its id's representative to its email's representative.  Connected components
-of that much smaller graph are found by label propagation with pointer
-jumping, and each row takes the label of its representatives.  The label is
-the smallest ``rec_id`` of the component, because every representative is a
-row of it and no row is smaller than its representatives.
+of that much smaller graph are found by turning it into stars, and each row
+takes the label of its representatives.  The label is the smallest ``rec_id`` of
+the component, because every representative is a row of it and no row is smaller
+than its representatives.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.config import checkpoint_root
+from scrubline.config import stored
 from scrubline.functions.text import normalize_email
+from scrubline.operators.joins import look_up
 from scrubline.sources.tables import staff_raw
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _hook(edges: DataFrame) -> DataFrame:
+    """Link every vertex ``v`` and its smaller neighbours ``u`` to the smallest of them."""
+    least = edges.groupBy("v").agg(F.min("u").alias("_m"))
+    linked = look_up(edges, least, ["v"], F.col("u"), "inner")
+    moved = linked.select(F.col("u").alias("v"), F.col("_m").alias("u")).where("v != u")
+    return moved.unionByName(least.select("v", F.col("_m").alias("u"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(v, label)`` with label the smallest vertex of v's component.
+def _lift(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours ``v`` of every vertex ``u`` to the smallest neighbour of ``u``."""
+    above = edges.groupBy(F.col("v").alias("u")).agg(F.min("u").alias("_m"))
+    linked = look_up(edges, above, ["u"], F.col("v"))
+    return linked.select("v", F.coalesce("_m", "u").alias("u")).distinct()
 
-    ``vertices`` has column ``v``; ``edges`` has ``src, dst`` (either direction).
-    Each round takes the least label among a vertex's neighbours, then jumps to
-    the label's own label; it stops when no label changes.
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex has one smaller neighbour at most, which has none itself."""
+    ends = edges.select("v", F.lit(1).alias("_up"), F.lit(0).alias("_down")).unionByName(
+        edges.select(F.col("u").alias("v"), F.lit(0).alias("_up"), F.lit(1).alias("_down"))
+    )
+    ups = ends.groupBy("v").agg(F.sum("_up").alias("_up"), F.max("_down").alias("_down"))
+    return ups.where("_up > 1 OR (_up = 1 AND _down = 1)").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(v, label)`` for every vertex of ``edges``, with label the smallest vertex of its component.
+
+    ``edges`` has ``src, dst`` in either direction, without NULLs.  Two steps
+    alternate until nothing but stars is left: a vertex links its smaller neighbours
+    to the smallest one, then its larger ones.  Chains shrink by a constant factor in
+    each round, so the rounds grow with the logarithm of the longest chain.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.select(F.col("v").alias("src"), F.col("label").alias("_l")), "src").groupBy(
-            F.col("dst").alias("v")
-        ).agg(F.min("_l").alias("_l"))
-        step = labels.join(offered, "v", "left").select("v", F.least("label", F.coalesce("_l", "label")).alias("label"))
-        hop = step.select(F.col("v").alias("label"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, "label", "left").select("v", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.select("v", F.col("label").alias("_old")), "v").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    pairs = edges.select(F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("u"))
+    links = stored(pairs.where("v != u").distinct())
+    while not _are_stars(links):
+        links = stored(_lift(stored(_hook(links))))
+    roots = links.select(F.col("u").alias("v"), F.col("u").alias("label")).distinct()
+    return links.select("v", F.col("u").alias("label")).unionByName(roots)
 
 
 def duplicate_clusters(raw: DataFrame) -> DataFrame:
     """``(rec_id, cluster_id)``: the smallest rec_id among all rows linked to each row."""
     id_key = F.when(F.trim("employee_id") != "", F.col("employee_id"))
     email = normalize_email("email")
-    email_key = F.when(email != "", email)
-    keyed = raw.select("rec_id", id_key.alias("_idk"), email_key.alias("_emk")).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = raw.select("rec_id", id_key.alias("_idk"), F.when(email != "", email).alias("_emk"))
     rep_id = keyed.where(F.col("_idk").isNotNull()).groupBy("_idk").agg(F.min("rec_id").alias("_a"))
     rep_em = keyed.where(F.col("_emk").isNotNull()).groupBy("_emk").agg(F.min("rec_id").alias("_b"))
-    reps = keyed.join(rep_id, "_idk", "left").join(rep_em, "_emk", "left").select("rec_id", "_a", "_b")
-    reps = reps.persist(StorageLevel.MEMORY_AND_DISK)
-    edges = reps.where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).select(
-        F.col("_a").alias("src"), F.col("_b").alias("dst")
-    ).distinct()
-    vertices = reps.select(F.col("_a").alias("v")).unionByName(reps.select(F.col("_b").alias("v"))).where(
-        F.col("v").isNotNull()
-    ).distinct()
-    labels = connected_components(vertices, edges)
-    rep = F.coalesce("_a", "_b")
-    return reps.join(labels, rep == labels["v"], "left").select(
-        "rec_id", F.coalesce(F.col("label"), F.col("rec_id")).alias("cluster_id")
+    by_id = look_up(keyed, rep_id, ["_idk"], F.col("rec_id"))
+    reps = stored(look_up(by_id, rep_em, ["_emk"], F.col("rec_id")).select("rec_id", "_a", "_b"))
+    both = reps.where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    labels = connected_components(both.select(F.col("_a").alias("src"), F.col("_b").alias("dst")))
+    named = reps.withColumn("v", F.coalesce("_a", "_b"))
+    return look_up(named, labels, ["v"], F.col("rec_id")).select(
+        "rec_id", F.coalesce("label", "v", "rec_id").alias("cluster_id")
     )
 
 
