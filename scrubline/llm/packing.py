@@ -27,7 +27,7 @@ from scrubline.llm.tokens import token_ids, tokenizer_file
 CAPACITY = 4096
 END_OF_TEXT = 1
 # Rounds of the weight updates, and lengths that one round's knapsack may choose from.
-ROUNDS, PRICED = 1500, 48
+ROUNDS, PRICED = 600, 48
 
 
 def _knapsack(lengths: np.ndarray, values: np.ndarray, limits: np.ndarray, capacity: int) -> dict[int, int]:
