@@ -158,7 +158,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY)
                 for k, at in enumerate(range(0, len(ids), step)):
                     rows.append((doc_id, k, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]))
                 size += len(ids)
-                if size > 32 << 20:
+                if size > 8 << 20:
                     yield _batch(rows)
                     rows, size = [], 0
             if rows:

@@ -22,9 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words kept per Python worker; beyond it the cache starts anew.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 400_000
 # Text bytes handled at once, so that long texts do not add up to large arrays.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 5 << 20
 
 # A word of Latin letters, which every split rule keeps in one piece, and its closing punctuation.
 PLAIN = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,!?;:]*)")
