@@ -98,11 +98,15 @@ def damage(clean: DataFrame, key: Column, seed: int, as_of: _dt.date = RUN_DATE)
 
 
 def _with_copies(records: DataFrame, seed: int) -> DataFrame:
-    """Add a copy of about one row in 24 with a new salary; copies get key ``-key - 1``."""
+    """Add a copy of about one row in 24 with a new salary; copies get key ``-key - 1``.
+
+    A copy's salary is written in one of the four styles like any other, also where the row itself has none.
+    """
     pick = draw(seed, "copy", F.col("_key")) < COPY_RATE
     bump = (1000 + F.floor(draw(seed, "bump", F.col("_key")) * 9000)).cast("long")
-    salary = F.regexp_replace(F.col("salary"), "[$,]", "").try_cast("long") + bump
-    copies = records.where(pick).withColumn("salary", salary.cast("string")).withColumn("_key", -F.col("_key") - 1)
+    salary = F.coalesce(F.regexp_replace(F.col("salary"), "[$,]", "").try_cast("long"), F.lit(50_000)) + bump
+    text = _money_text(salary, draw(seed, "copy_style", F.col("_key")))
+    copies = records.where(pick).withColumn("salary", text).withColumn("_key", -F.col("_key") - 1)
     return records.unionByName(copies)
 
 

@@ -31,7 +31,7 @@ from scrubline.functions.text import is_blank, normalize_email
 from scrubline.operators.quarantine import pipe_payload
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL
-from scrubline.sources.tables import staff_raw
+from scrubline.sources.tables import read_existing, staff_raw
 from scrubline.plans.quality_load import STAFF_VERDICTS_SQL, _STANDARDIZED
 
 KEY_STATE_SCHEMA = "kind string, key string, received_at timestamp_ntz, rec_id long"
@@ -107,10 +107,7 @@ class IncrementalLoader:
         return os.path.join(self.root, *parts)
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path("commits"))
-        except Exception:
-            return None
+        return read_existing(self.spark, self._path("commits"))
 
     def finished_days(self) -> list[_dt.date]:
         """Days named by a commit, in order."""

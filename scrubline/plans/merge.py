@@ -19,7 +19,7 @@ from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import AUDIT_COLUMNS, CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
 from scrubline.sources.sinks import read_latest_version, write_new_version
-from scrubline.sources.tables import reject_log, staff_raw, staff_table
+from scrubline.sources.tables import read_existing, reject_log, staff_raw, staff_table
 from scrubline.plans.quality_load import STAFF_QUALITY_REJECTS_SQL
 
 _STAFF_TABLE_SCHEMA = (
@@ -108,9 +108,8 @@ def append_to_reject_log(log_path: str, flagged: DataFrame, loaded_at: _dt.datet
     nothing.  Returns the number of rows appended.
     """
     spark = flagged.sparkSession
-    try:
-        current = spark.read.parquet(log_path)
-    except Exception:
+    current = read_existing(spark, log_path)
+    if current is None:
         current = spark.createDataFrame([], "reject_id long, raw_data string, reject_reason string, rejected_at timestamp_ntz")
     top = current.agg(F.max("reject_id")).first()[0] or 0
     ts = F.lit(loaded_at).cast("timestamp_ntz")

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from scrubline.functions.rules import RECORD_FIELDS
 
 # One quoted field: quotes around text in which a quote appears only doubled.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
-# One unquoted field: no comma or line break, and it does not start with a quote.
-_UNQUOTED = r'(?:[^",\r\n][^,\r\n]*)?'
+# Possessive repeats (*+) keep no way back, so long fields cannot overflow the stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# Text of an unquoted field: no comma or line end; a carriage return alone is text.
+_TEXT = r'(?:[^,\r\n]++|\r(?!\n))'
+_UNQUOTED = rf'(?:(?!"){_TEXT}{_TEXT}*+)?+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 # A whole record (fields joined by commas) followed by its line end.
-RECORD_PATTERN = f"({_FIELD}(?:,{_FIELD})*)(?:\\r?\\n|$)"
+RECORD_PATTERN = f"({_FIELD}(?:,{_FIELD})*)(?:\\r?\\n|\\z)"
 # Fields inside one record, after a comma is put in front of it: every match
 # then starts with its comma and is never empty, so no field is skipped.
 FIELD_PATTERN = f',({_QUOTED}|[^,]*)'
@@ -59,7 +61,7 @@ def parse_export_bodies(
     fields = fields or RECORD_FIELDS
     records = F.filter(F.regexp_extract_all(F.col(body), F.lit(RECORD_PATTERN), 1), lambda r: r != "")
     staged = files.select(*keep, records.alias("_recs"))
-    header = F.transform(split_fields(F.col("_recs")[0]), lambda h: F.trim(h))
+    header = split_fields(F.col("_recs")[0])
     with_header = staged.select(
         *keep,
         header.alias("_header"),

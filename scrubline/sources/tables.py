@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other fault, such as a damaged file or a missing right, stays an error: state
+    that cannot be read must never pass for empty state.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def staff_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw export rows: landing columns plus the 15 text record fields (spread on ``rec_id``)."""
     return spread(read_table(spark, folder, "staff_raw"), "rec_id")

@@ -5,8 +5,9 @@ against the keys seen in earlier micro-batches, kept as state files under the
 stream's folder, so verdicts after the last row equal the batch job's over the
 whole table.  Clean rows, quarantined rows and a small verdict log go to
 separate sinks, one folder per batch id.  A batch that Spark replays after a
-restart finds its folders committed (a ``_SUCCESS`` marker) and skips them;
-an unfinished folder is overwritten.  State is written last, so a stop at any
+restart finds its folders committed (a ``_SUCCESS`` marker) and skips them.  Each
+attempt writes to a folder of its own, which takes its place in the sink only when
+it is complete.  State is written last, so a stop at any
 point neither loses nor repeats a row.
 
 Downstream streams read the verdict log and the clean sink as file streams and
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ from scrubline.operators.verdicts import STAFF_ARRIVAL
 from scrubline.plans.incremental import KEY_STATE_SCHEMA, _keys, first_arrivals, verdicts_against_state
 from scrubline.sources.export_files import parse_extract_files
 from scrubline.sources.sinks import read_latest_version
-from scrubline.sources.tables import table_path
+from scrubline.sources.tables import read_existing, table_path
 from scrubline.plans.quality_load import STAFF_QUALITY_LOAD_SQL, STAFF_VERDICTS_SQL, _STANDARDIZED
 
 LATE_AFTER_HOURS = 24
@@ -70,23 +72,34 @@ class QualityStream:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _write_once(self, df: DataFrame, sink: str, batch_id: int) -> None:
-        """Write a batch's folder unless a finished attempt already wrote it.
+    def _publish(self, df: DataFrame, target: str) -> None:
+        """Write ``df`` as the folder ``target``, unless a finished attempt already has.
 
-        An attempt that stopped mid-write leaves only Spark's hidden temporary
-        files, which readers skip; the new attempt writes beside them.
+        The attempt is written aside and moved into place in one step, so readers see all of
+        it or nothing.  Unfinished data found in its place is set aside under a name that readers skip.
         """
-        target = self.path(sink, f"batch_id={batch_id}")
         if _fs_exists(self.spark, os.path.join(target, "_SUCCESS")):
             return
-        df.write.mode("append").parquet(target)
+        attempt = self.path("_attempts", uuid.uuid4().hex)
+        df.write.parquet(attempt)
+        jvm = self.spark.sparkContext._jvm
+        place = jvm.org.apache.hadoop.fs.Path(target)
+        fs = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(place.getParent())
+        if fs.exists(place):
+            fs.rename(place, jvm.org.apache.hadoop.fs.Path(place.getParent(), f"_unfinished-{uuid.uuid4().hex}"))
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), place):
+            raise OSError(f"{attempt} could not be moved to {target}")
+
+    def _write_once(self, df: DataFrame, sink: str, batch_id: int) -> None:
+        """Write a batch's folder of a sink unless a finished attempt already wrote it."""
+        self._publish(df, self.path(sink, f"batch_id={batch_id}"))
 
     def _prior(self, sink: str, batch_id: int, schema: str) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path(sink))
-        except Exception:
+        found = read_existing(self.spark, self.path(sink))
+        if found is None:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return found.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def _compactions(self) -> list[int]:
         """Batch ids up to which the key state has been compacted, committed ones only."""
@@ -111,13 +124,10 @@ class QualityStream:
             return tail
         upto = done[-1]
         base = self.spark.read.parquet(self.path("state", "keys_compact", f"upto={upto}"))
-        try:
-            later = self.spark.read.parquet(self.path("state", "keys")).where(
-                (F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)
-            ).drop("batch_id")
-        except Exception:
+        later = read_existing(self.spark, self.path("state", "keys"))
+        if later is None:
             return base
-        return base.unionByName(later)
+        return base.unionByName(later.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).drop("batch_id"))
 
     def _maybe_compact(self, batch_id: int) -> None:
         """Every ``compact_every`` batches, fold the per-batch key files into one table.
@@ -128,9 +138,8 @@ class QualityStream:
         if (batch_id + 1) % self.compact_every:
             return
         target = self.path("state", "keys_compact", f"upto={batch_id}")
-        if _fs_exists(self.spark, os.path.join(target, "_SUCCESS")):
-            return
-        self._prior_keys(batch_id + 1).write.mode("append").parquet(target)
+        if not _fs_exists(self.spark, os.path.join(target, "_SUCCESS")):
+            self._publish(self._prior_keys(batch_id + 1), target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Judge one micro-batch against earlier ones and write its outputs."""
@@ -193,9 +202,7 @@ class QualityStream:
         target = self.path("results", name)
 
         def write(df: DataFrame, batch_id: int) -> None:
-            version = os.path.join(target, f"version={batch_id + 1}")
-            if not _fs_exists(self.spark, os.path.join(version, "_SUCCESS")):
-                df.write.mode("append").parquet(version)
+            self._publish(df, os.path.join(target, f"version={batch_id + 1}"))
 
         return write
 
