@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm.common import join_rows, read_table, word_count
+from scrubline.operators.joins import look_up
 from scrubline.operators.ordinals import sequence_number
 
 MAX_COPIES, SEED = 3, 20_240_607
@@ -57,7 +58,10 @@ def sample_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = SEE
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 16)) / float(1 << 16)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     crossed = lambda place: F.floor(F.col("offset") + F.col("rate") * place)
-    placed = join_rows(ranked, plan, {"source": "name"}).withColumns({"offset": offset, "rate": rate})
+    # a source may hold a large share of the documents; as a JSON text NULL is a key like any other
+    keyed = plan.select(F.to_json(F.struct("name")).alias("key"), "source_size", "target", "first")
+    placed = look_up(ranked.withColumn("key", F.to_json(F.struct(F.col("source").alias("name")))), keyed, ["key"], F.col("doc_id"))
+    placed = placed.withColumns({"offset": offset, "rate": rate})
     copies = crossed(F.col("at") - F.col("first") + 1) - crossed(F.col("at") - F.col("first"))
     return placed.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
