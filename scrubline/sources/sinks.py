@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -19,13 +20,15 @@ class TableSink:
     its definition stays) or ``"jdbc"`` (rows replaced by TRUNCATE then insert,
     keeping the table's DDL, indexes and views).  ``options`` go to the writer;
     for JDBC they carry ``url``, ``dbtable`` and the credentials, which the
-    caller supplies (there are no defaults).
+    caller supplies (there are no defaults).  ``schema`` is the column list with which
+    an absent catalog table is created; without one it takes the columns of its first load.
     """
 
     kind: str
     target: str
     fmt: str = "parquet"
     options: dict = field(default_factory=dict)
+    schema: str | None = None
 
 
 def replace_rows(df: DataFrame, sink: TableSink) -> None:
@@ -38,6 +41,8 @@ def replace_rows(df: DataFrame, sink: TableSink) -> None:
     if sink.kind == "path":
         write_new_version(df, sink.target)
     elif sink.kind == "table":
+        if sink.schema:
+            create_table(spark, sink.target, sink.schema, sink.fmt)
         if spark.catalog.tableExists(sink.target):
             cols = spark.table(sink.target).columns
             df.select(*cols).write.insertInto(sink.target, overwrite=True)
@@ -100,24 +105,39 @@ def read_csv_folder_as_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Columns that name the folders of the report layout.
+LAYOUT_KEYS = ["salary_band", "status"]
+
+
 def write_report_layout(table: DataFrame, path: str, partitions: int | None = None) -> None:
     """Rewrite a staff table partitioned by salary band and status, rows in each
     file sorted by department, then hire date.
 
     Rows are range-partitioned on (band, status, department, hire date), so a
     band and status holding a third of the table is written by many tasks, each
-    sorted already in partition order; NULL status gets its own folder.
+    sorted already in partition order; NULL status gets its own folder.  A folder
+    name cannot hold an empty string, so rows with an empty band or status lie in the
+    NULL folder and an ordinary column, ``blank_keys``, tells which of the two is empty.
     """
     spark = table.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = ["salary_band", "status", "department", "hire_date"]
-    laid = table.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("errorifexists").partitionBy("salary_band", "status").parquet(path)
+    blank = F.concat_ws(",", *[F.when(F.col(c) == "", c) for c in LAYOUT_KEYS])
+    laid = table.withColumn("blank_keys", blank).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid.write.mode("errorifexists").partitionBy(*LAYOUT_KEYS).parquet(path)
 
 
 def read_report_layout(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a report layout back with the original column order and types."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    """Read a report layout back with the original column order and types.
+
+    Only rows from NULL folders need their empty strings restored.  They are read
+    apart, so a filter on band or status still skips folders in both reads.
+    """
+    rows = spark.read.schema(StructType([*like.schema, StructField("blank_keys", StringType())])).parquet(path)
+    named = rows.where(" AND ".join(f"{c} IS NOT NULL" for c in LAYOUT_KEYS))
+    unnamed = rows.where(" OR ".join(f"{c} IS NULL" for c in LAYOUT_KEYS)).withColumns(
+        {c: F.when(F.find_in_set(F.lit(c), "blank_keys") > 0, "").otherwise(F.col(c)) for c in LAYOUT_KEYS})
+    return named.unionByName(unnamed).select(*like.columns)
 
 
 # --- versioned tables: swap a whole table in one step ---------------------------

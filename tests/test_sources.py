@@ -163,3 +163,15 @@ def test_json_payload_round_trips(spark, medium):
     want = sorted(tuple(sorted(r.m.items())) for r in fields.collect())
     got = sorted(tuple(sorted(r.m.items())) for r in back.collect())
     assert got == want
+
+
+def test_report_layout_keeps_empty_statuses(spark, medium, scratch):
+    table = spark.read.parquet(os.path.join(medium, "staff_table.parquet")).limit(60)
+    # made-up gaps: empty, NULL and ordinary values in both folder columns
+    table = table.withColumns({c: F.when(F.xxhash64("email", F.lit(c)) % 3 == 0, "").when(
+        F.xxhash64("email", F.lit(c)) % 3 == 1, None).otherwise(F.col(c)) for c in ["status", "salary_band"]}).cache()
+    back = rewrite_report_layout(table, os.path.join(scratch, "layout"))
+    assert back.schema == table.schema and table.where("status = \'\'").count() > 0
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+    assert back.where("status = \'\'").count() == table.where("status = \'\'").count()
+    table.unpersist()
