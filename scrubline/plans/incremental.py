@@ -3,9 +3,9 @@
 A row is a duplicate when any earlier-arriving row, of any day, has its raw
 employee id or normalised email.  The state is one row per key with the
 arrival of its first row, so a day's verdicts need only that day's rows and
-the state, never the earlier days' rows.  A run processes every pending day
-at once (a daily run has one), writes each day's clean and rejected rows and
-the new key state into new folders of its own, and then commits by appending
+the state, never the earlier days' rows.  A run takes the pending days in order,
+one or several at a time, writes each day's clean and rejected rows and
+the keys not seen before into new folders of its own, and then commits by appending
 the list of days it finished.  A run only counts once its commit rows exist.
 After a stop the next run starts from the first day no commit names.
 
@@ -89,7 +89,7 @@ class IncrementalLoader:
 
     Each run writes new folders only, named by a run id: ``root/clean/run_id=R``
     and ``root/rejected/run_id=R`` (with one ``load_day`` subfolder per day),
-    and ``root/state/run_id=R`` (the key state after the run).  The run then
+    and ``root/state/run_id=R`` (the keys that the run saw first).  The run then
     appends one row per day it finished to ``root/commits``.  Readers take, for
     each day, the output of the latest committed run that wrote it, so a rerun
     of a day replaces that day alone, and a run that stopped before its commit
@@ -116,35 +116,43 @@ class IncrementalLoader:
             return []
         return [r[0] for r in commits.select("load_day").distinct().orderBy("load_day").collect()]
 
-    def _last_run(self) -> tuple[int, str | None]:
+    def _last_run(self) -> int:
         commits = self._commits()
-        if commits is None:
-            return 0, None
-        row = commits.orderBy(F.desc("run")).select("run", "run_id").first()
-        return (row.run, row.run_id) if row else (0, None)
+        return 0 if commits is None else commits.agg(F.max("run")).first()[0] or 0
 
-    def _state(self, run_id: str | None) -> DataFrame:
-        if run_id is None:
+    def _state(self) -> DataFrame:
+        """The keys seen by committed runs; a key that was loaded again may have several rows."""
+        commits = self._commits()
+        if commits is None:
             return self.spark.createDataFrame([], KEY_STATE_SCHEMA)
-        return self.spark.read.parquet(self._path("state", f"run_id={run_id}"))
+        rows = self.spark.read.parquet(self._path("state"))
+        return rows.join(commits.select("run_id").distinct(), "run_id", "left_semi").drop("run_id")
 
-    def run(self, raw: DataFrame, days: list[_dt.date] | None = None) -> list[_dt.date]:
+    def run(self, raw: DataFrame, days: list[_dt.date] | None = None, days_per_commit: int | None = None) -> list[_dt.date]:
         """Load ``days`` (default: every arrival day no commit names yet); return them.
 
-        Arrival days are listed with one aggregate (one row per day).
+        Each ``days_per_commit`` days are committed together, by default all of them: a
+        daily run has one, and a long backlog is cheaper in few large steps.  A stop keeps what
+        was committed.  Arrival days are listed with one aggregate (one row per day).
         """
         day = F.to_date("received_at")
         if days is None:
             present = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
             done = set(self.finished_days())
             days = [d for d in present if d not in done]
-        if not days:
-            return []
-        last, last_id = self._last_run()
-        run = last + 1
+        days = sorted(days)
+        step = days_per_commit or len(days) or 1
+        for first in range(0, len(days), step):
+            self._load_days(raw, days[first : first + step])
+        return days
+
+    def _load_days(self, raw: DataFrame, days: list[_dt.date]) -> None:
+        """Load some days and commit them together."""
+        day = F.to_date("received_at")
+        run = self._last_run() + 1
         run_id = f"{run:08d}-{uuid.uuid4().hex[:8]}"
         batch = raw.where(day.isin(days)).withColumn("load_day", day)
-        state = self._state(last_id)
+        state = self._state().join(_keys(batch).select("kind", "key"), ["kind", "key"], "left_semi")
         flagged = verdicts_against_state(batch, state, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
         try:
@@ -159,11 +167,12 @@ class IncrementalLoader:
         finally:
             flagged.unpersist()
 
-        new_state = first_arrivals(state.unionByName(_keys(batch).select("kind", "key", *STAFF_ARRIVAL)))
-        new_state.write.mode("errorifexists").parquet(self._path("state", f"run_id={run_id}"))
+        mine, seen = first_arrivals(_keys(batch)).alias("mine"), state.alias("seen")
+        earlier = " AND ".join(["mine.kind = seen.kind", "mine.key = seen.key",
+                                "(seen.received_at, seen.rec_id) <= (mine.received_at, mine.rec_id)"])
+        mine.join(seen, F.expr(earlier), "left_anti").write.mode("errorifexists").parquet(self._path("state", f"run_id={run_id}"))
         commit = self.spark.createDataFrame([(d, run, run_id) for d in days], "load_day date, run long, run_id string")
         commit.write.mode("append").parquet(self._path("commits"))
-        return days
 
     def _latest(self, name: str) -> DataFrame:
         winners = self._commits().groupBy("load_day").agg(F.max(F.struct("run", "run_id")).alias("_w")).select(
