@@ -24,14 +24,17 @@ from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
 from scrubline.operators.contract import (
     REJECT_CONTRACT,
     STAFF_CONTRACT,
+    ContractViolation,
     check_contract,
+    column_defaults,
     primary_key_violations,
     unique_violations,
 )
 from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
-from scrubline.sources.export_files import parse_export_bodies, parse_extract_files
+from scrubline.plans.merge import STAFF_TABLE_SCHEMA
+from scrubline.sources.export_files import parse_export_bodies
 from scrubline.sources.sinks import (
     TableSink,
     read_csv_folder_as_text,
@@ -40,7 +43,7 @@ from scrubline.sources.sinks import (
     write_csv,
     write_report_layout,
 )
-from scrubline.sources.tables import extract_files, staff_table
+from scrubline.sources.tables import extract_files, read_raw_csv, staff_raw, staff_table, with_arrival_order
 
 log = logging.getLogger(__name__)
 
@@ -107,9 +110,7 @@ def load_quality_tables(
 
 def csv_files_records(files: DataFrame) -> DataFrame:
     """Records of whole export files with their file's arrival time."""
-    records = parse_extract_files(files)
-    arrivals = files.select("file_id", "received_at")
-    return records.join(arrivals, "file_id")
+    return parse_export_bodies(files, keep=["file_id", "received_at"])
 
 
 def csv_files_quality_load(files: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:
@@ -159,9 +160,29 @@ def rewrite_report_layout(table: DataFrame, path: str) -> DataFrame:
 
 # --- query entry points ----------------------------------------------------------
 
+def _load_if_sound(raw: DataFrame, order: list[str], name: str) -> None:
+    """Load both tables into a new folder; rows that break the table contract are reported and not loaded."""
+    root = scratch_path(raw.sparkSession, name)
+    try:
+        load_quality_tables(raw, TableSink("path", f"{root}/clean"), TableSink("path", f"{root}/rejected"), order)
+    except ContractViolation as fault:
+        log.warning("neither table was written: %s", fault)
+
+
 def csv_files_quality_load_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean staff rows loaded from the whole export files in ``folder``."""
-    return csv_files_quality_load(extract_files(spark, folder))
+    """Load the whole export files in ``folder`` into fresh tables and return the clean rows."""
+    files = extract_files(spark, folder)
+    _load_if_sound(csv_files_records(files), FILE_ARRIVAL, "csv-files-load")
+    return csv_files_quality_load(files)
+
+
+def staff_quality_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staff_raw into fresh clean and rejected tables and return the clean rows."""
+    from scrubline.plans.quality_load import quality_split
+
+    raw = staff_raw(spark, folder)
+    _load_if_sound(raw, STAFF_ARRIVAL, "staff-load")
+    return quality_split(raw)[1]
 
 
 def export_clean_csv_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +200,34 @@ def write_report_layout_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- command line --------------------------------------------------------------
 
+REJECTED_TABLE_SCHEMA = "reject_id long, raw_data string, reject_reason string, rejected_at timestamp_ntz"
+
+
+def _sink(target: str, schema: str) -> TableSink:
+    """``table:NAME`` is a catalog table, anything else a folder."""
+    if target.startswith("table:"):
+        return TableSink("table", target.removeprefix("table:"), schema=schema)
+    return TableSink("path", target)
+
+
+def load_files(spark: SparkSession, raw: str, clean: str, rejected: str, as_of: _dt.date, loaded_at: _dt.datetime) -> LoadResult:
+    """Load a raw Parquet table, or headed CSV if the path ends in ``.csv``, into folders or ``table:NAME`` tables.
+
+    CSV rows arrive in the order of files and of lines in them.  An export without a
+    status column holds active staff.
+    """
+    order = STAFF_ARRIVAL
+    if raw.endswith(".csv"):
+        rows, order = with_arrival_order(read_raw_csv(spark, raw)), ["_seq"]
+    else:
+        rows = spark.read.parquet(raw)
+    rows = column_defaults(rows, {"status": "Active"})
+    sinks = _sink(clean, STAFF_TABLE_SCHEMA), _sink(rejected, REJECTED_TABLE_SCHEMA)
+    return load_quality_tables(rows, *sinks, order, as_of, loaded_at)
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Run the batch load: ``python -m scrubline.plans.load RAW_PARQUET CLEAN_DIR REJECTED_DIR``.
+    """Run the batch load: ``python -m scrubline.plans.load RAW CLEAN REJECTED``, as ``load_files`` takes them.
 
     On failure the error is logged and re-raised; the session always stops.
     """
@@ -196,8 +243,7 @@ def main(argv: list[str] | None = None) -> int:
     loaded_at = _dt.datetime.fromisoformat(args.loaded_at) if args.loaded_at else _dt.datetime.now().replace(microsecond=0)
     spark = SparkSession.builder.appName("staff-quality-load").getOrCreate()
     try:
-        raw = spark.read.parquet(args.raw)
-        result = load_quality_tables(raw, TableSink("path", args.clean), TableSink("path", args.rejected), None, as_of, loaded_at)
+        result = load_files(spark, args.raw, args.clean, args.rejected, as_of, loaded_at)
         log.info("loaded %d clean and %d rejected rows", result.clean_rows, result.rejected_rows)
         return 0
     except Exception:
@@ -207,10 +253,6 @@ def main(argv: list[str] | None = None) -> int:
         spark.stop()
 
 
-if __name__ == "__main__":
-    sys.exit(main())
-
-
 def load_precheck(clean: DataFrame) -> DataFrame:
     """``(check, column_name, violations)`` for every contract check of a load candidate.
 
@@ -275,3 +317,7 @@ def _export_sql() -> str:
 EXPORT_CLEAN_CSV_SQL = _export_sql()
 
 WRITE_REPORT_LAYOUT_SQL = "SELECT * FROM staff_table"
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE
+from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
 from scrubline.functions.aggregates import rows
 from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import AUDIT_COLUMNS, CLEAN_COLUMNS, standardize
@@ -22,7 +22,7 @@ from scrubline.sources.sinks import read_latest_version, write_new_version
 from scrubline.sources.tables import read_existing, reject_log, staff_raw, staff_table
 from scrubline.plans.quality_load import STAFF_QUALITY_REJECTS_SQL
 
-_STAFF_TABLE_SCHEMA = (
+STAFF_TABLE_SCHEMA = (
     "employee_id int, first_name string, last_name string, full_name string, email string, "
     "email_domain string, hire_date date, job_title string, department string, salary decimal(10,2), "
     "salary_band string, manager_id int, address string, city string, state string, zip_code string, "
@@ -92,7 +92,7 @@ def upsert_versioned_table(raw: DataFrame, root: str, loaded_at: _dt.datetime =
     spark = raw.sparkSession
     existing = read_latest_version(spark, root)
     if existing is None:
-        existing = spark.createDataFrame([], _STAFF_TABLE_SCHEMA)
+        existing = spark.createDataFrame([], STAFF_TABLE_SCHEMA)
     clean = clean_with_arrival(raw, as_of)
     left_out = null_id_rows(clean)
     if left_out:
@@ -167,18 +167,22 @@ def load_diff(existing: DataFrame, clean: DataFrame) -> DataFrame:
 # --- query entry points ----------------------------------------------------------
 
 def upsert_staff_table_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The staff table after merging the run's clean rows by employee id."""
+    """Merge the run's clean rows into the staff table by employee id, as a new version of it, and read that back."""
     clean = clean_with_arrival(staff_raw(spark, folder))
     left_out = null_id_rows(clean)
     if left_out:
         log.info("upsert leaves out %d clean rows with a NULL employee_id", left_out)
-    return upsert_staff(staff_table(spark, folder), clean)
+    root = scratch_path(spark, "upsert-staff")
+    write_new_version(upsert_staff(staff_table(spark, folder), clean), root)
+    return read_latest_version(spark, root)
 
 
 def append_reject_log_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The reject log with the run's rejected rows appended."""
-    flagged = with_verdicts(staff_raw(spark, folder))
-    return append_rejects(reject_log(spark, folder), flagged)
+    """A copy of the reject log, to which the run's rejected rows were appended in one commit."""
+    path = scratch_path(spark, "reject-log")
+    reject_log(spark, folder).write.parquet(path)
+    append_to_reject_log(path, with_verdicts(staff_raw(spark, folder)))
+    return spark.read.parquet(path)
 
 
 def load_diff_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,10 @@ from scrubline.operators.contract import ContractViolation
 from scrubline.operators.standardize import CLEAN_COLUMNS
 from scrubline.operators.verdicts import with_verdicts
 from scrubline.plans.incremental import IncrementalLoader
-from scrubline.plans.load import load_quality_tables
+from scrubline.functions.rules import RECORD_FIELDS
+from scrubline.plans.load import load_files, load_quality_tables
 from scrubline.plans.merge import append_rejects, clean_with_arrival, upsert_staff
+from scrubline.plans.reprocess import payload_records, unplaced_payloads
 from scrubline.plans.quality_load import staff_quality_load_query, staff_quality_rejects_query
 from scrubline.sources.sinks import TableSink, read_sink
 from test_rules import EDGE_ROWS, base, edge_frame
@@ -143,3 +145,64 @@ def test_incremental_stop_before_commit_is_redone(spark, small, scratch):
     got = loader.clean_rows().drop("load_day")
     want = staff_quality_load_query(spark, small)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_incremental_stop_keeps_the_days_before(spark, small, scratch, monkeypatch):
+    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+    days = [r[0] for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").limit(4).collect()]
+    loader = IncrementalLoader(spark, os.path.join(scratch, "inc"))
+    real = loader._load_days
+
+    def stop_on_third(rows, part):
+        if part == [days[2]]:
+            raise RuntimeError("stopped")  # made-up failure
+        real(rows, part)
+
+    monkeypatch.setattr(loader, "_load_days", stop_on_third)
+    with pytest.raises(RuntimeError):
+        loader.run(raw, days, days_per_commit=1)
+    assert loader.finished_days() == days[:2]
+    monkeypatch.undo()
+    assert loader.run(raw)[0] == days[2]
+    got, want = loader.clean_rows().drop("load_day"), staff_quality_load_query(spark, small)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_headed_csv_loads_into_catalog_tables(spark, scratch):
+    # made-up export without a status column; the second row repeats an id
+    path = os.path.join(scratch, "export.csv")
+    columns = RECORD_FIELDS[:-1]
+    rows = [base(1, employee_id="7"), base(2, employee_id="7", email="b@example.com")]
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(",".join(columns) + "\n")
+        for row in rows:
+            values = dict(zip(edge_frame(spark, [row]).columns, edge_frame(spark, [row]).first()))
+            out.write(",".join('"' + (values[c] or "") + '"' for c in columns) + "\n")
+    name = os.path.basename(scratch).replace("-", "_")
+    clean, rejected = f"clean_{name}", f"rejected_{name}"
+    try:
+        for _ in range(2):  # a second load replaces the rows of the first
+            done = load_files(spark, path, f"table:{clean}", f"table:{rejected}", dt.date(2025, 1, 1), LOADED)
+            assert (done.clean_rows, done.rejected_rows) == (1, 1)
+            row = spark.table(clean).first()
+            assert (row.employee_id, row.status, row.created_at) == (7, "Active", LOADED)
+            assert spark.table(rejected).first().reject_reason == "Duplicate employee_id or email"
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {clean}")
+        spark.sql(f"DROP TABLE IF EXISTS {rejected}")
+
+
+def test_payload_parts_go_to_the_fields_they_fit(spark):
+    # made-up rejects
+    full = ["12", "Ana", "Li", " A@example.com", "2020-01-02", "Clerk", "Sales", "$75,000", "1000001", "5 Elm St, Apt 2",
+            "Boston", "MA", "02101", "1990-03-04", "Active"]
+    def row(**changes):
+        return [changes.get(f, v) for f, v in zip(RECORD_FIELDS, full)]
+
+    records = [row(), row(manager_id=None), row(address="5 Elm St|Apt 2"), row(state=None, address="5 Elm St|Apt 2"),
+               row(birth_date=None, zip_code=None), row(job_title=None), row(email="none"), row(address="|" * 50_000 + "1")]
+    log = spark.createDataFrame([(i, "x", "|".join(v for v in r if v is not None)) for i, r in enumerate(records)],
+                                "reject_id long, reject_reason string, raw_data string")
+    got = {r.reject_id: list(r[2:]) for r in payload_records(log).collect()}
+    assert got == dict(enumerate(records[:5]))  # without a job title, the department could be one
+    assert unplaced_payloads(log) == 3
