@@ -56,9 +56,9 @@ def missing_required(fields: list[str] | None = None) -> Column:
     return out
 
 
-def invalid_email(c: Column | str) -> Column:
-    """True when the untrimmed address fails ``EMAIL_PATTERN``; NULL for a NULL email."""
-    return ~_col(c).rlike(EMAIL_PATTERN)
+def invalid_email(c: Column | str, pattern: str = EMAIL_PATTERN) -> Column:
+    """True when the untrimmed address fails ``pattern``; NULL for a NULL email."""
+    return ~_col(c).rlike(pattern)
 
 
 def hire_after(c: Column | str, as_of: _dt.date) -> Column:

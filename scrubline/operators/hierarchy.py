@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import checkpoint_root
+from scrubline.operators.joins import look_up
 from scrubline.sources.tables import staff_table
 
 
@@ -159,55 +160,27 @@ def manager_cycles(table: DataFrame) -> DataFrame:
 def org_subtree_headcount(table: DataFrame) -> DataFrame:
     """``(employee_id, below)``: how many other ids reach each id by manager links.
 
-    Cycle members are cut loose from their cycle to make a forest whose roots
-    are the top managers and the cycle members.  Depths come from the walk to
-    the top, plus a short walk of the tail chains to their cycle.  Subtree
-    sizes are then summed bottom-up one level per round; the number of rounds
-    is the depth of the forest, which is small for reporting lines.  A cycle
-    member is reached by the other members and by everything below any member.
+    Cycle members are cut loose from their cycle to make a forest.  In round k every
+    node knows how many nodes lie less than 2^k steps below it and passes that
+    number on to its ancestor 2^k steps up, so the rounds grow with the logarithm
+    of the depth.  A cycle member is reached by the other members and by
+    everything below any member.
     """
     edges = _cut(manager_edges(table))
-    resolved, endless = walk_to_top(edges)
-    cycles = _cut(cycle_members(edges, endless))
-    on_cycle = cycles.select(F.col("member_id").cast(edges.schema["node"].dataType).alias("node"))
-    tail_edges = endless.select("node").join(edges, "node").join(
-        on_cycle.withColumn("_c", F.lit(True)), "node", "left"
-    ).select("node", F.when(F.col("_c").isNull(), F.col("parent")).alias("parent"))
-    tails, _ = walk_to_top(tail_edges)
-    depth = resolved.select("node", "depth").unionByName(tails.select("node", "depth"))
-    forest = edges.join(on_cycle.withColumn("_c", F.lit(True)), "node", "left").select(
-        "node", F.when(F.col("_c").isNull(), F.col("parent")).alias("parent")
-    )
-    nodes = _cut(forest.join(depth, "node"))
-    max_depth = nodes.agg(F.max("depth")).first()[0] or 0
-    done = []
-    carry = None
-    for d in range(max_depth, -1, -1):
-        level = nodes.where(F.col("depth") == d).select("node", "parent")
-        if carry is not None:
-            level = level.join(carry, "node", "left").select(
-                "node", "parent", F.coalesce("sub", F.lit(0)).cast("long").alias("sub")
-            )
-        else:
-            level = level.select("node", "parent", F.lit(0).cast("long").alias("sub"))
-        level = _cut(level)
-        done.append(level.select("node", "sub"))
-        carry = (
-            level.where(F.col("parent").isNotNull())
-            .groupBy(F.col("parent").alias("node"))
-            .agg(F.sum(F.col("sub") + 1).alias("sub"))
-        )
-    subs = done[0]
-    for part in done[1:]:
-        subs = subs.unionByName(part)
-    subs = _cut(subs)
-    cyc = cycles.select(F.col("member_id").cast("long").alias("node"), "cycle_id", "cycle_length")
-    per_cycle = subs.join(cyc, "node").groupBy("cycle_id").agg(F.sum("sub").alias("_hang"))
-    cycle_below = cyc.join(per_cycle, "cycle_id").select(
-        "node", (F.col("cycle_length") - 1 + F.col("_hang")).cast("long").alias("below")
-    )
-    plain = subs.join(cyc, "node", "left_anti").select("node", F.col("sub").alias("below"))
-    return plain.unionByName(cycle_below).select(F.col("node").cast("int").alias("employee_id"), "below")
+    _, endless = walk_to_top(edges)
+    cycles = _cut(cycle_members(edges, endless)).withColumnRenamed("member_id", "node")
+    loose = edges.join(cycles.select("node", F.lit(True).alias("_c")), "node", "left")
+    state = _cut(loose.select("node", F.when(F.col("_c").isNull(), F.col("parent")).alias("ptr"), F.lit(0).cast("long").alias("below")))
+    while not state.where("ptr IS NOT NULL").isEmpty():
+        passed = state.where("ptr IS NOT NULL").groupBy(F.col("ptr").alias("node")).agg(F.sum(F.col("below") + 1).alias("_more"))
+        above = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("_next"))
+        moved = look_up(state, above, ["ptr"], F.col("node")).join(passed, "node", "left")
+        state = _cut(moved.select("node", F.col("_next").alias("ptr"), (F.col("below") + F.coalesce("_more", F.lit(0))).alias("below")))
+    members = state.join(cycles, "node")
+    hanging = members.groupBy("cycle_id").agg(F.sum("below").alias("_hang"))
+    on_cycle = members.join(hanging, "cycle_id").select("node", (F.col("cycle_length") - 1 + F.col("_hang")).alias("below"))
+    plain = state.join(cycles, "node", "left_anti").select("node", "below")
+    return plain.unionByName(on_cycle).select(F.col("node").cast("int").alias("employee_id"), "below")
 
 
 # --- query entry points: (session, folder of tables) -> DataFrame ------------

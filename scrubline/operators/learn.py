@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.rules import RECORD_FIELDS
+from scrubline.operators.joins import look_up
 from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
 from scrubline.sources.tables import staff_raw, staff_table
 
@@ -171,7 +172,8 @@ def record_anomaly_scores(raw: DataFrame) -> DataFrame:
     counts = long.groupBy("field", "shape").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("field").agg(F.sum("_n").alias("_total"))
     share = counts.join(totals, "field").select("field", "shape", (-F.log(F.col("_n") / F.col("_total"))).alias("_s"))
-    scored = long.join(share, ["field", "shape"]).groupBy("rec_id").agg(
+    # most rows share the common shapes of a field
+    scored = look_up(long, share, ["field", "shape"], F.col("rec_id"), "inner").groupBy("rec_id").agg(
         F.sum("_s").alias("anomaly_score"),
         F.max(F.struct("_s", "field", "shape")).alias("_top"),
     )

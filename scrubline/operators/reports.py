@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubline.config import RUN_DATE
+from scrubline.config import RUN_DATE, stored
 from scrubline.functions.aggregates import int_mean_half_up, mean_half_up, rows
 from scrubline.sources.tables import reject_log, staff_table
 
@@ -260,16 +260,32 @@ def email_domain_summary(clean: DataFrame) -> DataFrame:
 def salary_percentiles_by_department(table: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of salary per department (linear interpolation).
 
-    ``percentile`` merges per-task value counts, so repeated salaries collapse
-    before the shuffle.
+    Each different salary of a department is counted once, and the counts are put in
+    ranges of (department, salary).  A salary's position follows from the counts in its own
+    range and the totals of the earlier ones, so no task ever holds a whole department.
     """
-    pct = F.percentile(F.col("salary").cast("double"), F.array(F.lit(0.5), F.lit(0.9)))
-    return (
-        table.where(F.col("salary").isNotNull())
-        .groupBy("department")
-        .agg(pct.alias("_p"))
-        .select("department", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
-    )
+    counts = table.where(F.col("salary").isNotNull()).groupBy("department", "salary").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = stored(counts.repartitionByRange("department", "salary").withColumn("_range", F.spark_partition_id()))
+    whole = Window.partitionBy("department")
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", "department").agg(F.sum("_n").alias("_t")).select(
+        F.col("_range").alias("_r"), F.col("department").alias("_d"),
+        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"), F.sum("_t").over(whole).alias("_all"))
+    inside = F.sum("_n").over(Window.partitionBy("_range", "department").orderBy("salary"))
+    placed = ranged.withColumn("_inside", inside).join(
+        totals, (F.col("_range") == F.col("_r")) & F.col("department").eqNullSafe(F.col("_d"))
+    ).withColumn("_end", F.col("_before") + F.col("_inside"))
+
+    def percentile(p: float) -> Column:
+        at = (F.col("_all") - 1) * F.lit(p)
+
+        def value(place: Column) -> Column:
+            return F.max(F.when((place >= F.col("_end") - F.col("_n")) & (place < F.col("_end")), F.col("salary").cast("double")))
+
+        low, high = value(F.floor(at)), value(F.ceil(at))
+        return low + (high - low) * F.max(at - F.floor(at))
+
+    return placed.groupBy("department").agg(percentile(0.5).alias("p50"), percentile(0.9).alias("p90"))
 
 
 SALARY_PERCENTILES_BY_DEPARTMENT_SQL = """

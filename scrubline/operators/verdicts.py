@@ -47,7 +47,7 @@ def first_arrival_flags(
     id_col: str = "employee_id",
     email_col: str = "email",
 ) -> DataFrame:
-    """Add ``_dup`` (True when an earlier row shares the raw id or normalised email).
+    """Add ``_dup_id`` and ``_dup_email``: whether an earlier row has the same raw id or normalised email.
 
     ``order`` names columns that together are unique and define arrival order.
     Rows with a blank id (or email) are never duplicates on that key.
@@ -59,10 +59,10 @@ def first_arrival_flags(
     by_id = _first_by_key(df, id_key, order, "_first_id")
     by_email = _first_by_key(df, email_key, order, "_first_email")
     joined = df.join(by_id, on=order, how="left").join(by_email, on=order, how="left")
-    dup = (id_key.isNotNull() & F.col("_first_id").isNull()) | (
-        email_key.isNotNull() & F.col("_first_email").isNull()
-    )
-    return joined.withColumn("_dup", dup).drop("_first_id", "_first_email")
+    return joined.withColumns({
+        "_dup_id": id_key.isNotNull() & F.col("_first_id").isNull(),
+        "_dup_email": email_key.isNotNull() & F.col("_first_email").isNull(),
+    }).drop("_first_id", "_first_email")
 
 
 def with_verdicts(
@@ -79,8 +79,9 @@ def with_verdicts(
     order = order or STAFF_ARRIVAL
     flagged = first_arrival_flags(df, order).withColumn("_hire", parse_date("hire_date"))
     hire = F.col("_hire") > F.lit(as_of)
-    reason = reason_column(missing_required(), F.col("_dup"), invalid_email("email"), hire)
-    return flagged.withColumn("reason", reason).drop("_dup", "_hire")
+    duplicate = F.col("_dup_id") | F.col("_dup_email")
+    reason = reason_column(missing_required(), duplicate, invalid_email("email"), hire)
+    return flagged.withColumn("reason", reason).drop("_dup_id", "_dup_email", "_hire")
 
 
 def record_verdicts(raw: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:

@@ -37,7 +37,7 @@ from scrubline.plans.merge import STAFF_TABLE_SCHEMA
 from scrubline.sources.export_files import parse_export_bodies
 from scrubline.sources.sinks import (
     TableSink,
-    read_csv_folder_as_text,
+    read_csv_as_text,
     read_report_layout,
     replace_rows,
     write_csv,
@@ -143,13 +143,11 @@ def export_clean_csv(clean: DataFrame, path: str) -> DataFrame:
     """Write clean rows as headed CSV files and return them read back as text.
 
     Decimals keep their full scale, dates are ``yyyy-MM-dd`` and NULL is an
-    empty field; the files are parsed back with the export-file reader, so an
-    empty string returns as NULL.
+    empty field, so an empty string returns as NULL.
     """
     rendered = clean.select(*[F.col(c).cast("string").alias(c) for c in CLEAN_COLUMNS])
     write_csv(rendered, path)
-    bodies = read_csv_folder_as_text(clean.sparkSession, path)
-    return parse_export_bodies(bodies, keep=[], fields=CLEAN_COLUMNS).select(*CLEAN_COLUMNS)
+    return read_csv_as_text(clean.sparkSession, path, CLEAN_COLUMNS)
 
 
 def rewrite_report_layout(table: DataFrame, path: str) -> DataFrame:

@@ -75,7 +75,7 @@ def reprocess_rejects(log: DataFrame, table: DataFrame, as_of: _dt.date = RUN_DA
     flagged = first_arrival_flags(records, ["reject_id"]).withColumn("_hire", parse_date("hire_date"))
     email_ok = normalize_email("email").rlike(EMAIL_PATTERN)
     hire = F.col("_hire") > F.lit(as_of)
-    judged = flagged.withColumn("reason", reason_column(missing_required(), F.col("_dup"), ~email_ok, hire))
+    judged = flagged.withColumn("reason", reason_column(missing_required(), F.col("_dup_id") | F.col("_dup_email"), ~email_ok, hire))
     passing = judged.where(F.col("reason").isNull()).drop("_hire")
     clean = standardize(passing, as_of, keep=["reject_id"])
     ids = table.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()

@@ -97,12 +97,14 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_folder_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Each CSV file of a folder as one ``body`` row (whole text), with its path."""
-    return (
-        spark.read.text(os.path.join(path, "*.csv"), wholetext=True)
-        .select(F.input_file_name().alias("file_name"), F.col("value").alias("body"))
-    )
+def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of a folder that ``write_csv`` wrote, every column as text; an empty text comes back as NULL.
+
+    Spark's reader streams through each file, whatever its size.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    rows = spark.read.schema(schema).options(**CSV_WRITE_OPTIONS).option("multiLine", "true").csv(path)
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
 # Columns that name the folders of the report layout.

@@ -8,7 +8,7 @@ import pytest
 
 from helpers import same_as_sql
 from scrubline.operators import audits, clusters, contract, hierarchy, history, reports
-from scrubline.plans import load, merge, quality_load
+from scrubline.plans import golden_record, load, merge, quality_load, rule_changes
 
 CASES = [
     (quality_load.record_verdicts_query, quality_load.RECORD_VERDICTS_SQL),
@@ -31,6 +31,9 @@ CASES = [
     (merge.upsert_staff_table_query, merge.UPSERT_STAFF_TABLE_SQL),
     (merge.load_diff_query, merge.LOAD_DIFF_SQL),
     (history.staff_change_history_query, history.STAFF_CHANGE_HISTORY_SQL),
+    (history.monthly_staff_snapshot_query, history.MONTHLY_STAFF_SNAPSHOT_SQL),
+    (golden_record.golden_staff_record_query, golden_record.GOLDEN_STAFF_RECORD_SQL),
+    (rule_changes.rule_change_impact_query, rule_changes.RULE_CHANGE_IMPACT_SQL),
     (clusters.duplicate_clusters_query, clusters.DUPLICATE_CLUSTERS_SQL),
     (hierarchy.org_chain_depth_query, hierarchy.ORG_CHAIN_DEPTH_SQL),
     (hierarchy.manager_cycles_query, hierarchy.MANAGER_CYCLES_SQL),
