@@ -1,5 +1,5 @@
 """Dirty test data: turn clean staff rows into raw text records with seeded damage,
-or generate fresh records from list and range choices.
+or generate fresh records by recombining the rows of a table.
 
 Every random choice is a hash of the seed, a tag naming the choice and the
 row's identity, so the output does not depend on partitioning or task order
@@ -133,54 +133,37 @@ def inject_dirty_copy(table: DataFrame, seed: int = 42, as_of: _dt.date = RUN_DA
     return _permute(_with_copies(records, seed), seed)
 
 
-# Choice lists for generated records (made up).
-SYNTH_FIRST = ["Ana", "Ben", "Chloe", "Dev", "Mary Jo", "Femi", "Gus", "Hana", "Ines", "Jon", "Kai", "Lena"]
-SYNTH_LAST = ["Okafor", "O'Neil", "van der Berg", "Smith-Jones", "McKay", "Li", "Novak", "Garcia", "Haddad"]
-SYNTH_DEPARTMENTS = ["IT", "it", "HR", "hr", "Finance", "finance", "Sales", "SALES", "Legal", "Operations"]
-SYNTH_TITLES = ["Engineer", "Analyst", "Manager", "analyst", "ENGINEER", "Clerk", "Team Lead", "team lead"]
-SYNTH_STATUSES = ["Active", "ACTIVE", "active", "Inactive", "inactive"]
-SYNTH_STATES = ["CA", "NY", "TX", "WA", "IL", "MA"]
-SYNTH_DOMAINS = ["example.com", "example.org", "mail.example.net"]
-
-
-def _choice(values: list[str], u: Column) -> Column:
-    idx = F.floor(u * len(values)).cast("int") + 1
-    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+# Fields of generated records that are drawn from one staff row together, so that they fit each other.
+DRAWN_TOGETHER = {
+    "first": ["first_name"],
+    "last": ["last_name", "email"],
+    "job": ["job_title", "department", "salary", "hire_date", "manager_id", "status"],
+    "home": ["address", "city", "state", "zip_code", "birth_date"],
+}
 
 
-def synth_staff_records(spark: SparkSession, n: int, seed: int = 42, as_of: _dt.date = RUN_DATE) -> DataFrame:
-    """``n`` fresh dirty records with sequential ids, list choices and ranged values.
+def synth_staff_records(table: DataFrame, n: int, seed: int = 42, as_of: _dt.date = RUN_DATE) -> DataFrame:
+    """``n`` fresh dirty records, recombined from the rows of a staff table.
 
-    Built from ``spark.range(n)``, so generation is spread over all tasks.
+    Each record takes its first name, last name, job and home from four rows drawn at random,
+    so values are as frequent as in the table.  Employee ids follow the table's greatest
+    one, and emails are made from the new names.  An empty table gives no records.
     """
-    base = spark.range(n).withColumnRenamed("id", "_i")
-    k = F.col("_i")
-    def d(tag: str) -> Column:
-        return draw(seed, tag, k)
-
-    first = _choice(SYNTH_FIRST, d("first"))
-    last = _choice(SYNTH_LAST, d("last"))
-    user = F.lower(F.regexp_replace(F.concat(first, F.lit("."), last), "[^A-Za-z.]", ""))
-    typed = base.select(
-        "_i",
-        (1001 + k).cast("int").alias("employee_id"),
-        first.alias("first_name"),
-        last.alias("last_name"),
-        F.concat(user, k.cast("string"), F.lit("@"), _choice(SYNTH_DOMAINS, d("domain"))).alias("email"),
-        F.date_add(F.lit(_dt.date(2000, 1, 1)), F.floor(d("hire") * (as_of - _dt.date(2000, 1, 1)).days).cast("int")).alias("hire_date"),
-        _choice(SYNTH_TITLES, d("title")).alias("job_title"),
-        _choice(SYNTH_DEPARTMENTS, d("dept")).alias("department"),
-        (30000 + F.floor(d("salary") * 120001)).cast("decimal(10,2)").alias("salary"),
-        (2001 + F.floor(d("manager") * 50)).cast("int").alias("manager_id"),
-        F.concat((100 + F.floor(d("street") * 9900)).cast("string"), F.lit(" Main St")).alias("address"),
-        F.concat(F.lit("City "), F.floor(d("city") * 40).cast("string")).alias("city"),
-        _choice(SYNTH_STATES, d("state")).alias("state"),
-        F.lpad(F.floor(d("zip") * 100000).cast("string"), 5, "0").alias("zip_code"),
-        F.date_add(F.lit(_dt.date(1960, 1, 1)), F.floor(d("birth") * 15706).cast("int")).alias("birth_date"),
-        _choice(SYNTH_STATUSES, d("status")).alias("status"),
-    )
-    records = damage(typed, k, seed, as_of)
-    return _permute(_with_copies(records, seed), seed)
+    fields = [f for group in DRAWN_TOGETHER.values() for f in group]
+    content = F.xxhash64(*[F.col(f) for f in fields])
+    pool = sequence_number(table.select("employee_id", *fields).withColumn("_content", content), ["_content"], "_at", 0)
+    size, greatest = pool.agg(F.count(F.lit(1)), F.coalesce(F.max("employee_id"), F.lit(0))).first()
+    records = table.sparkSession.range(n).withColumnRenamed("id", "_i")
+    for name, group in DRAWN_TOGETHER.items():
+        drawn = F.floor(draw(seed, name, F.col("_i")) * size)
+        records = records.withColumn("_at", drawn).join(pool.select("_at", *group), "_at").drop("_at")
+    user = F.lower(F.regexp_replace(F.concat_ws(".", "first_name", "last_name"), "[^A-Za-z.]", ""))
+    domain = F.coalesce(F.substring_index("email", "@", -1), F.lit("example.com"))
+    typed = records.withColumns({
+        "employee_id": F.col("_i") + 1 + greatest,
+        "email": F.concat(user, F.col("_i").cast("string"), F.lit("@"), domain),
+    })
+    return _permute(_with_copies(damage(typed, F.col("_i"), seed, as_of), seed), seed)
 
 
 # --- query entry points ----------------------------------------------------------
@@ -192,5 +175,4 @@ def inject_dirty_copy_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def synth_staff_records_query(spark: SparkSession, folder: str) -> DataFrame:
     """As many fresh dirty records as staff_raw in ``folder`` has rows."""
-    n = staff_raw(spark, folder).count()
-    return synth_staff_records(spark, n)
+    return synth_staff_records(staff_table(spark, folder), staff_raw(spark, folder).count())

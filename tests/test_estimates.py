@@ -51,9 +51,13 @@ def test_column_profile_estimate(raw):
 
 
 def test_top_domains(raw):
-    got = approx_top_email_domains(raw).collect()
-    assert len(got) == 10
-    assert [r.approx_rows for r in got] == sorted([r.approx_rows for r in got], reverse=True)
+    exact = {}
+    for r in raw.where("email LIKE '%@%'").select(F.lower(F.trim("email")).alias("e")).collect():
+        domain = r.e.rpartition("@")[2]
+        exact[domain] = exact.get(domain, 0) + 1
+    exact.pop("", None)
+    most = sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:10]
+    assert [(r.domain, r.approx_rows) for r in approx_top_email_domains(raw).collect()] == most
 
 
 def test_quantile_positions(table):
@@ -80,6 +84,10 @@ def test_sampled_fault_rates_close_to_exact(spark, raw):
     exact = raw.agg(*[F.count_if(c).alias(k) for k, c in faults.items()]).first().asDict()
     for r in sampled_row_fault_rates(raw).collect():
         assert abs(r.est_share - exact[r.fault] / n) <= 0.01
+    # a wider margin needs fewer rows than the table has, so this one is a true sample
+    sampled = {r.fault: r.est_share for r in sampled_row_fault_rates(raw, margin=0.03).collect()}
+    assert all(abs(sampled[k] - exact[k] / n) <= 0.03 for k in exact)
+    assert any(sampled[k] != exact[k] / n for k in exact)
 
 
 def _with_unique_ids(table):
@@ -120,19 +128,33 @@ def test_estimated_salaries_beat_title_median(table):
     assert err <= base + 0.02
 
 
-def test_synth_rates(spark):
-    recs = synth_staff_records(spark, 10000, seed=5)
+def test_synth_records_follow_the_table(table):
+    recs = synth_staff_records(table, 10000, seed=5)
     n = recs.count()
     assert 10000 < n < 10000 * (1 + 1 / 24 + 0.02)
     share = recs.agg(
         F.avg(F.col("job_title").isNull().cast("double")).alias("title"),
-        F.avg(F.col("manager_id").isNull().cast("double")).alias("manager"),
         F.avg((~F.col("email").contains("@")).cast("double")).alias("no_at"),
         F.avg(F.col("salary").startswith("$").cast("double")).alias("dollar"),
     ).first()
-    assert abs(share.title - 0.04) < 0.02 and abs(share.manager - 0.10) < 0.02
+    already = table.agg(F.avg(F.col("job_title").isNull().cast("double"))).first()[0]
+    assert abs(share.title - (already + (1 - already) * 0.04)) < 0.02
     assert abs(share.no_at - 1 / 6) < 0.02 and abs(share.dollar - 0.5) < 0.03
     assert recs.select("seq").distinct().count() == n
+    # jobs are taken whole from staff rows, and ids are new
+    jobs = recs.where("job_title IS NOT NULL AND department IS NOT NULL").select("job_title", "department").distinct()
+    assert jobs.join(table.select("job_title", "department").distinct(), ["job_title", "department"], "left_anti").isEmpty()
+    assert recs.join(table.select(F.col("employee_id").cast("string")), "employee_id", "left_semi").isEmpty()
+    assert synth_staff_records(table.limit(0), 10).isEmpty()
+
+
+def test_dirty_copy_salary_styles(spark, table):
+    big = table.where("salary IS NOT NULL").select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("_k")).withColumn("employee_id", F.col("employee_id") + F.col("_k")).drop("_k")
+    dirty = inject_dirty_copy(big, seed=7).where("salary IS NOT NULL")
+    assert dirty.count() > 10_000
+    styles = dirty.groupBy(F.col("salary").contains("$"), F.col("salary").contains(",")).count().collect()
+    assert len(styles) == 4 and all(abs(r["count"] / dirty.count() - 0.25) < 0.02 for r in styles)
 
 
 def test_dirty_copy_ignores_partitioning(spark, table):
@@ -142,19 +164,29 @@ def test_dirty_copy_ignores_partitioning(spark, table):
     assert a.select("seq").distinct().count() == a.count()
 
 
-def test_anomaly_scores_cover_every_row(raw):
-    scores = record_anomaly_scores(raw)
-    assert scores.count() == raw.count()
-    assert scores.where("anomaly_score < 0").count() == 0
-
-
-def test_person_matcher_agrees_with_clear_cases(raw):
-    from scrubline.operators.matcher import anchor_pairs, learned_person_matcher
-
-    scored = learned_person_matcher(raw).join(anchor_pairs(raw), ["rec_id", "anchor_id"])
-    clear_same = scored.where("same_id = 1 AND same_email = 1")
-    clear_other = scored.where("same_id = 0 AND same_email = 0 AND first_sim < 0.5")
-    assert clear_same.agg(F.avg(F.col("same_person").cast("double"))).first()[0] >= 0.95
-    if clear_other.count():
-        assert clear_other.agg(F.avg(F.col("same_person").cast("double"))).first()[0] <= 0.2
-    assert scored.select("rec_id").distinct().count() == scored.count()
+def test_anomaly_scores_by_hand(spark, raw):
+    # made-up rows: four alike, the fourth with an odd zip code
+    one = raw.where("zip_code IS NOT NULL").limit(1).drop("rec_id", "zip_code")
+    rows = one.crossJoin(spark.createDataFrame([(1, "12345"), (2, "99999"), (3, "10001"), (4, "x-1")], "rec_id long, zip_code string"))
+    scores = {r.rec_id: r for r in record_anomaly_scores(rows.select(raw.columns)).collect()}
+    assert all(abs(scores[i].anomaly_score - math.log(4 / 3)) < 1e-9 for i in (1, 2, 3))
+    assert abs(scores[4].anomaly_score - math.log(4)) < 1e-9
+    assert (scores[4].rarest_field, scores[4].rarest_shape) == ("zip_code", "a-9")
+
+
+def test_person_matcher_links_equal_rows(raw):
+    from scrubline.operators.matcher import learned_person_matcher
+
+    # made-up re-sends: three more rows of the same 30 people under new ids
+    people = raw.where("birth_date IS NOT NULL AND trim(last_name) <> '' AND email LIKE '%@%'").orderBy("rec_id").limit(30)
+    again = people.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in (1, 2, 3)])))
+    copies = again.withColumn("rec_id", F.col("rec_id") + F.col("_k") * 10_000_000).drop("_k")
+    found = {r.rec_id: r.person_id for r in learned_person_matcher(raw.unionByName(copies)).collect()}
+    assert len(found) == raw.count() + 90
+    for r in people.collect():
+        assert len({found[r.rec_id + k * 10_000_000] for k in range(4)}) == 1
+    # different people stay apart
+    sizes = {}
+    for person in found.values():
+        sizes[person] = sizes.get(person, 0) + 1
+    assert max(sizes.values()) < len(found) / 10
