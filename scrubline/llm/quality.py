@@ -7,8 +7,8 @@ the bulk of the documents.  Documents far from it by Mahalanobis distance are
 rejected.
 
 The estimate is found by concentration steps over all documents: take the
-three quarters that lie nearest to the current centre, estimate anew, and
-repeat.  Each step is one aggregation per group and distance bin, so a group may
+half that lies nearest to the current centre, estimate anew, and repeat.  With
+half, junk does not enter the estimate as long as it is the smaller part of its group.  Each step is one aggregation per group and distance bin, so a group may
 have any size.  Two starts are followed, and the one with the smaller determinant
 wins.  Small groups lean on the estimate over all documents.
 """
@@ -33,14 +33,15 @@ from scrubline.operators.joins import look_up
 MIN_WORDS, MAX_REPEATED, WINDOW = 20, 0.3, 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters", "n_upper", "n_marks"]
 FEATURES = ["length", "symbols", "upper", "marks", "repeats", "stutters", "lines"]
-# Share of a group that counts as its bulk, and steps towards it.
-BULK, STEPS = 0.75, 6
+# Least share of a group that counts as its bulk, and steps towards it.
+BULK, STEPS = 0.5, 6
 # Documents' worth of the overall estimate that each group's own is blended with.
 PRIOR = 100
 # Least spread of each feature that counts as normal, so that a constant feature rejects nobody lightly.
 FLOOR = np.array([0.03, 0.05, 0.05, 0.05, 0.08, 0.08, 0.08])
-# Scatter of a normal distribution of seven features over that of its nearest three quarters.
-CONSISTENCY = 1.33
+# Scatter of a normal distribution of seven features over that of its nearest half: half over the
+# chance that chi-squared of nine degrees lies below the median of chi-squared of seven.
+CONSISTENCY = 1.6955
 # Squared distance beyond which a document is an outlier: one in a million normal ones.
 MAX_DISTANCE = 40.5
 EVERYTHING = "all"
@@ -137,7 +138,7 @@ def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
     p, n = len(FEATURES), near["n"].sum()
     center = near[FEATURES].sum().to_numpy() / n
     products = near[[f"{i}_{j}" for i in range(p) for j in range(p)]].sum().to_numpy().reshape(p, p) / n
-    scatter = products - np.outer(center, center) + np.diag(FLOOR**2)
+    scatter = CONSISTENCY * (products - np.outer(center, center)) + np.diag(FLOOR**2)
     key = bins[["group", "start"]].iloc[0].tolist()
     return pd.DataFrame([[*key, total, center, scatter.ravel(), np.linalg.inv(scatter).ravel(), np.linalg.slogdet(scatter)[1]]],
                         columns=["group", "start", "total", "center", "scatter", "inverse", "spread"])
@@ -187,7 +188,7 @@ def _blended(estimates: DataFrame) -> DataFrame:
             own = n / (n + PRIOR)
             apart = np.asarray(c) - center0
             mixed = own * np.asarray(s) + (1 - own) * scatter0 + own * (1 - own) * np.outer(apart, apart).ravel()
-            rows.append((own * np.asarray(c) + (1 - own) * center0, np.linalg.inv(CONSISTENCY * mixed.reshape(p, p)).ravel()))
+            rows.append((own * np.asarray(c) + (1 - own) * center0, np.linalg.inv(mixed.reshape(p, p)).ravel()))
         return pd.DataFrame(rows, columns=["center", "inverse"])
 
     return estimates.select("group", blend("total", "center", "scatter").alias("b")).select("group", "b.*")

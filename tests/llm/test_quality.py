@@ -52,6 +52,18 @@ def test_statistics_and_outliers(spark, judged):
     assert Counter(r.doc_id for r in left.collect()) == Counter(r.doc_id for r in got if r.kept)
 
 
+def test_a_third_of_a_source_is_junk(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng), "en", "abc"[i % 3], 1, 1, "x", 1) for i in range(600)]
+    # made up: equal junk texts in one source, different ones in another
+    copy = prose(rng, "$$$")
+    rows += [(1000 + i, copy, "en", "a", 1, 1, "x", 1) for i in range(100)]
+    rows += [(2000 + i, prose(rng, rng.choice(["$$$", "#", " |"])), "en", "b", 1, 1, "x", 1) for i in range(100)]
+    got = judge_quality(spark.createDataFrame(rows, SCHEMA)).where("NOT base_failed").collect()
+    assert sum(r.doc_id >= 1000 for r in got) > 150
+    assert all(r.kept == (r.doc_id < 1000) for r in got)
+
+
 def test_empty_and_tiny_tables(spark):
     assert judge_quality(empty(spark)).isEmpty()
     assert judge_quality(documents(spark).where("doc_id = 103")).count() == 1
