@@ -76,8 +76,15 @@ def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = SEED)
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)
 
 
+def taken_words(docs: DataFrame) -> DataFrame:
+    """``(doc_id, size, source_size, target, taken)``: the words that the mix takes from each row, repeated rows included."""
+    drawn = sample_copies(docs).select(
+        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"),
+        "source_size", "target", "copies")
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    rows = join_rows(sized, drawn, {"doc_id": "__id", "source": "__source", "size": "__size"}, "inner")
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def mixed_sources_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that the mix takes from each document."""
-    docs = read_table(spark, folder)
-    drawn = sample_copies(docs)
-    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return taken_words(read_table(spark, folder))

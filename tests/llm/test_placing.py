@@ -12,7 +12,7 @@ import pytest
 from odd_rows import documents, empty, texts
 
 from scrubline.llm import packing, sharding
-from scrubline.llm.mixing import mix_sources, sample_copies
+from scrubline.llm.mixing import mix_sources, sample_copies, taken_words
 from scrubline.llm.token_counts import cached_token_counts, read_cache
 from scrubline.llm.tokens import tokenizer_file
 
@@ -85,6 +85,14 @@ def test_mix_comes_near_the_targets(spark):
     assert mix_sources(empty(spark)).isEmpty()
 
 
+def test_taken_words_count_repeated_rows(spark):
+    docs = documents(spark)
+    copies = {(r.doc_id, r.source, r.size): r.copies for r in sample_copies(docs).collect()}
+    want = Counter((i, words(t), words(t) * copies[(i, s, words(t))]) for i, t, _, s in texts(docs))
+    assert max(want.values()) > 1
+    assert Counter((r.doc_id, r.size, r.taken) for r in taken_words(docs).collect()) == want
+
+
 def test_hilbert_curve_visits_neighbours():
     for dims, bits in ((2, 3), (3, 2), (3, 4)):
         grid = np.array(list(itertools.product(range(1 << bits), repeat=dims))).T
