@@ -16,6 +16,9 @@ RUN_DATE = _dt.date(2025, 1, 1)
 # default keeps reruns byte-identical; jobs take the real clock as an argument.
 DEFAULT_LOAD_TIME = _dt.datetime(2025, 1, 1, 2, 0, 0)
 
+# Folders that scratch_path has named in this process.
+_made: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
@@ -43,8 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    _made.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder named by ``scratch_path`` in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} is not a scratch folder of this run")
+    _made.remove(path)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def stored(df: DataFrame) -> DataFrame:
