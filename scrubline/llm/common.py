@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,8 @@ def join_rows(docs: DataFrame, table: DataFrame, keys: dict[str, str], how: str
 def word_count(text: str = "text"):
     """The number of runs without ASCII white space; NULL has none."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all other letters as they are."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.common import read_table
+from scrubline.llm.common import lower_ascii, read_table
 
 # Phrases that are always reported, wherever their words stand one after the other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -73,7 +73,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     keywords = F.array(*(F.lit(k) for k in sorted({rule[2] for rule in signature_rules()})))
     separators = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), separators, " "))
+    plain = F.trim(F.regexp_replace(lower_ascii(F.coalesce("text", F.lit(""))), separators, " "))
     base = F.lit(_whole_words("|".join(PHRASES)))
     spaces = lambda text: F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     words = docs.select("doc_id", plain.alias("plain")).withColumns({

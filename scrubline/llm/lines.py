@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import stored
-from scrubline.llm.common import join_rows, read_table
+from scrubline.llm.common import join_rows, lower_ascii, read_table
 from scrubline.operators.joins import look_up
 
 MIN_CHARS, MIN_DOCS = 40, 5
 BLANKS = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` with shared lines removed from ``text``, and ``n_lines`` and ``n_dropped`` added.
+    """``docs`` with shared lines removed from ``text``, and ``__n_lines`` and ``__n_dropped`` added.
 
     A line of at least ``min_chars`` code points found in at least ``min_docs`` documents
     stays only in the document with the largest doc_id that holds it.  A NULL or empty
@@ -29,7 +28,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     without one never keep a line that a document with one holds.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    key = F.translate(F.btrim("line", F.lit(BLANKS)), UPPER, LOWER)
+    key = lower_ascii(F.btrim("line", F.lit(BLANKS)))
     exploded = docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(lines).alias("at", "line"))
     long = exploded.where(F.char_length("line") >= min_chars).withColumn("line", key)
     hashed = stored(long.where(F.char_length("line") >= min_chars)
@@ -44,8 +43,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     rest = F.array_join(F.transform(positions, lambda i: F.get("__lines", i)), "\n")
     return marked.withColumn("__lines", lines).withColumns({
         "text": F.when(F.col("__drop").isNull(), F.col("text")).otherwise(rest),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(F.size("__drop"), F.lit(0)).cast("long"),
+        "__n_lines": F.size(lines).cast("long"),
+        "__n_dropped": F.coalesce(F.size("__drop"), F.lit(0)).cast("long"),
     }).drop("__lines", "__drop", "__row")
 
 
@@ -53,4 +52,4 @@ def shared_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document, by its checksum."""
     left = drop_shared_lines(read_table(spark, folder))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    return left.select("doc_id", "n_lines", "n_dropped", digest)
+    return left.select("doc_id", F.col("__n_lines").alias("n_lines"), F.col("__n_dropped").alias("n_dropped"), digest)

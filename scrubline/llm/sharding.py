@@ -9,14 +9,14 @@ skip most files.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.common import join_rows, read_table
+from scrubline.config import stored
+from scrubline.llm.common import read_table
+from scrubline.operators.joins import look_up
 from scrubline.operators.ordinals import sequence_number
 
 SHARDS = 16
@@ -49,12 +49,12 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return code
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """An order-preserving number for a text column: the six bytes after the prefix that all values share."""
-    low, high = df.agg(F.min(column), F.max(column)).first()
-    shared = len(os.path.commonprefix([low or "", high or ""]))
-    tail = F.hex(F.substring(F.col(column), shared + 1, 6).cast("binary"))
-    return F.conv(F.rpad(F.substring(tail, 1, 12), 12, "0"), 16, 10).cast("double")
+def _numbered(df: DataFrame, column: str) -> DataFrame:
+    """Add ``__<column>``: the place of each text among all different ones, so that no two share a number."""
+    values = sequence_number(df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct(), ["value"], "place")
+    # one text may stand in a large share of the rows
+    found = look_up(df.withColumn("value", F.col(column)), values, ["value"], F.monotonically_increasing_id())
+    return found.withColumn(f"__{column}", F.col("place").cast("double")).drop("value", "place")
 
 
 def _cell(column: str, cuts: list[float]) -> Column:
@@ -65,9 +65,10 @@ def _cell(column: str, cuts: list[float]) -> Column:
 
 def along_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """Add ``curve``, each row's place on the Hilbert curve over ``dimensions`` (numbers or texts)."""
-    kinds = dict(df.dtypes)
-    grid = df.withColumns({f"__{d}": _as_number(df, d) if kinds[d] == "string" else F.col(d).cast("double")
-                           for d in dimensions})
+    grid = df
+    for d in dimensions:
+        grid = _numbered(grid, d) if dict(df.dtypes)[d] == "string" else grid.withColumn(f"__{d}", F.col(d).cast("double"))
+    grid = stored(grid)
     names = [f"__{d}" for d in dimensions]
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = grid.approxQuantile(names, steps, 0.25 / (1 << bits))
@@ -79,31 +80,38 @@ def along_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataF
     return grid.withColumn("curve", place(*(_cell(n, c) for n, c in zip(names, cuts)))).drop(*names)
 
 
+def _placed(docs: DataFrame, shards: int, *carried: Column) -> DataFrame:
+    """``doc_id``, ``size``, ``text_crc32`` and the ``carried`` columns of each row, with its ``shard`` and ``slot``."""
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+                       F.crc32(text.cast("binary")).alias("text_crc32"), *carried)
+    ordered = sequence_number(along_curve(rows, ["source", "lang", "size"]), ["curve", "text_crc32", "doc_id"], "at", 0)
+    total = ordered.count()
+    # run s begins at the first place whose share of the total reaches s of the shards
+    shard = F.expr(f"at * {shards} div {max(total, 1)}").cast("int")
+    start = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    return ordered.withColumn("shard", shard).withColumn("slot", F.col("at") - start)
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for each row: shards differ by one row at most.
 
     ``size`` is the text's UTF-8 bytes plus 1, and NULL has none.  Equal texts lie side by side
     where their metadata is equal.  Repeated rows get slots of their own.
     """
-    text = F.coalesce("text", F.lit(""))
-    meta = docs.select("doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
-    ordered = sequence_number(along_curve(meta, ["source", "lang", "size"]), ["curve", "text_crc32", "doc_id"], "at", 0)
-    total = ordered.count()
-    # run s begins at the first place whose share of the total reaches s of the shards
-    shard = F.expr(f"at * {shards} div {max(total, 1)}")
-    start = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return ordered.withColumn("shard", shard).select(
-        "doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"), (F.col("at") - start).alias("slot"))
+    return _placed(docs, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write ``docs`` as Parquet with one folder per shard, in slot order within each file."""
-    places = assign_shards(docs, shards).select(F.col("doc_id").alias("__id"), F.col("shard").alias("__shard"), "slot")
-    places = places.groupBy("__id").agg(F.min_by("__shard", "slot").alias("shard"), F.min("slot").alias("__slot"))
-    placed = join_rows(docs.drop("shard"), places, {"doc_id": "__id"})
-    placed.repartitionByRange("shard", "__slot").sortWithinPartitions("shard", "__slot").drop("__slot").write.partitionBy(
-        "shard").parquet(path)
+    """Write ``docs`` as Parquet with one folder per shard, in slot order within each file.
+
+    The folders are named by ``shard``, or ``shard_`` if the documents have such a column.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name += "_"
+    rows = _placed(docs, shards, F.struct(*docs.columns).alias("row")).sortWithinPartitions("shard", "slot")
+    rows.select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(path)
 
 
 def document_shards_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import stored
-from scrubline.llm.common import read_table
+from scrubline.llm.common import join_rows, read_table
 from scrubline.llm.tokens import slices
 from scrubline.operators.clusters import connected_components
 from scrubline.operators.joins import look_up
@@ -168,8 +168,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, bits: int
     Rows that share a doc_id share its fate; a row without one stays if its whole group has none.
     """
     groups = near_duplicates(docs, width, bits)
-    staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(staying, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
+    return join_rows(docs, staying, {"doc_id": "__id"}, "left_semi")
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

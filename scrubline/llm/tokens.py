@@ -21,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words kept per Python worker; beyond it the cache starts anew.
-CACHE_WORDS = 400_000
+# Words kept per Python worker: at most so many recent ones, and as many before them.
+CACHE_WORDS = 100_000
 # Text bytes handled at once, so that long texts do not add up to large arrays.
-SLICE_BYTES = 5 << 20
+SLICE_BYTES = 1 << 20
 
 # A word of Latin letters, which every split rule keeps in one piece, and its closing punctuation.
 PLAIN = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,!?;:]*)")
@@ -51,9 +51,26 @@ def _tokenizer(vocabulary: str):
     return Tokenizer.from_str(vocabulary)
 
 
+class _Cache(dict):
+    """Values of recent words.  Once it is full its words become the old ones, and only those in use come back."""
+
+    old: dict = {}
+
+    def __missing__(self, word: str):
+        if word in self.old:
+            self[word] = self.old[word]
+            return self.old[word]
+        return None
+
+    def trim(self) -> None:
+        if len(self) > CACHE_WORDS:
+            self.old = dict(self)
+            self.clear()
+
+
 @functools.lru_cache(maxsize=4)
-def _cache(vocabulary: str, what: str) -> dict:
-    return {}
+def _cache(vocabulary: str, what: str) -> _Cache:
+    return _Cache()
 
 
 def _values(words: list[str], vocabulary: str, what: str, value: Callable, fold: bool) -> list:
@@ -63,21 +80,20 @@ def _values(words: list[str], vocabulary: str, what: str, value: Callable, fold:
     closing punctuation, which is always a run of its own behind a letter.
     """
     cache, library = _cache(vocabulary, what), _tokenizer(vocabulary)
-    if len(cache) > CACHE_WORDS:
-        cache.clear()
+    cache.trim()
     merge, whole, found = library.model.tokenize, library.encode, []
     for word in words:
-        known = cache.get(word)
+        known = cache[word]
         if known is None:
             if plain := PLAIN.fullmatch(word):
                 stem, tail = plain.groups()
                 stem = stem.lower() if fold else stem
-                known = cache.get(stem)
+                known = cache[stem]
                 if known is None:
                     shown = stem.encode().decode("latin-1").translate(SHOWN)
                     known = cache[stem] = value([t.id for t in merge(shown)])
                 if tail:
-                    if tail not in cache:
+                    if cache[tail] is None:
                         cache[tail] = value(whole(tail, add_special_tokens=False).ids)
                     known = known + cache[tail]
             else:

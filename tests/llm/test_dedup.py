@@ -51,8 +51,8 @@ def test_shared_lines(spark):
         stay = [x for x in lines if key(x) not in gone or gone[key(x)] == i]
         want.append((i, text if len(stay) == len(lines) else "\n".join(stay), len(lines), len(lines) - len(stay)))
     left = drop_shared_lines(docs)
-    assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in left.collect()) == Counter(want)
-    assert left.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert Counter((r.doc_id, r.text, r.__n_lines, r.__n_dropped) for r in left.collect()) == Counter(want)
+    assert left.columns == [*docs.columns, "__n_lines", "__n_dropped"]
     assert drop_shared_lines(empty(spark)).isEmpty()
 
 
@@ -88,7 +88,7 @@ def test_near_duplicates(spark):
             smallest[label[p]] = min(i, smallest.get(label[p], i))
     got = [(r.doc_id, r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()]
     assert Counter(got) == Counter((i, f"{p:016x}", smallest.get(label[p])) for i, p in rows)
-    left = simhash.drop_near_duplicates(docs)
+    left = simhash.drop_near_duplicates(docs.withColumn("_id", docs["doc_id"])).drop("_id")
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {None, *smallest.values()}
     assert simhash.near_duplicates(empty(spark)).isEmpty()

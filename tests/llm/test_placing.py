@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from odd_rows import documents, empty, texts
+from pyspark.sql import functions as F
 
 from scrubline.llm import packing, sharding
 from scrubline.llm.mixing import mix_sources, sample_copies, taken_words
@@ -110,11 +111,24 @@ def test_shards_are_even_and_gapless(spark, scratch):
         slots[r.shard].append(r.slot)
     assert set(slots) == set(range(16)) and {len(s) for s in slots.values()} <= {len(got) // 16, len(got) // 16 + 1}
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    sharding.write_shards(docs, f"{scratch}/shards")
-    assert spark.read.parquet(f"{scratch}/shards").count() == docs.count()
+    sharding.write_shards(docs.withColumn("shard", F.lit("own")), f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert Counter(texts(written)) == Counter(texts(docs)) and written.select("shard").distinct().collect() == [("own",)]
+    assert Counter(r.shard_ for r in written.collect()) == {s: len(rows) for s, rows in slots.items()}
     assert sharding.assign_shards(empty(spark)).isEmpty()
 
 
+def test_shards_let_readers_skip_sources_that_differ_late(spark):
+    """No source is spread over all 16 shards, though all begin with the same long text."""
+    rows = [(i, "x" * (i % 7), "en", f"https://example.org/{'a' * (i % 4 * 8)}/{i % 4}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r[0]: r.source for r in docs.select("doc_id", "source").collect()}
+    shards = defaultdict(set)
+    for r in sharding.assign_shards(docs).collect():
+        shards[found[r.doc_id]].add(r.shard)
+    assert max(len(s) for s in shards.values()) <= 10
+
+
 def test_token_counts_use_and_fill_the_cache(spark, scratch):
     from tokenizers import Tokenizer
 
