@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 import logging
+import os
 import sys
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
+from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path, stored
 from scrubline.operators.contract import (
     REJECT_CONTRACT,
     STAFF_CONTRACT,
@@ -39,7 +40,7 @@ from scrubline.sources.sinks import (
     TableSink,
     read_csv_as_text,
     read_report_layout,
-    replace_rows,
+    replace_tables,
     write_csv,
     write_report_layout,
 )
@@ -64,20 +65,6 @@ def with_audit_columns(clean: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
     return clean.withColumns({"created_at": ts, "updated_at": ts})
 
 
-def quality_tables(
-    raw: DataFrame,
-    order: list[str],
-    as_of: _dt.date = RUN_DATE,
-    loaded_at: _dt.datetime = DEFAULT_LOAD_TIME,
-    keep: list[str] | None = None,
-):
-    """``(flagged, clean, rejected)`` for any raw record table with an arrival order."""
-    flagged = with_verdicts(raw, order, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    clean = standardize(flagged.where(F.col("reason").isNull()), as_of, keep=keep)
-    rejected = quarantine(flagged, order, loaded_at)
-    return flagged, clean, rejected
-
-
 def load_quality_tables(
     raw: DataFrame,
     clean_sink: TableSink,
@@ -90,21 +77,35 @@ def load_quality_tables(
 
     Raises ``ContractViolation`` (after logging the report) when the clean or
     rejected rows break their table contract.  A rerun with the same inputs,
-    ``as_of`` and ``loaded_at`` writes identical tables.  The two replacements
-    are not one transaction: a failure between them leaves the clean table new
-    and the rejected table old.
+    ``as_of`` and ``loaded_at`` writes identical tables.  Published sinks in the same
+    folder change at once; of other sinks, a failure between the two writes leaves the clean
+    table new and the rejected table old.
     """
     order = order or STAFF_ARRIVAL
-    flagged, clean, rejected = quality_tables(raw, order, as_of, loaded_at)
+    flagged = with_verdicts(raw, order, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return load_verdicts(flagged, clean_sink, rejected_sink, order, as_of, loaded_at)
+    finally:
+        flagged.unpersist()
+
+
+def load_verdicts(
+    flagged: DataFrame,
+    clean_sink: TableSink,
+    rejected_sink: TableSink,
+    order: list[str],
+    as_of: _dt.date = RUN_DATE,
+    loaded_at: _dt.datetime = DEFAULT_LOAD_TIME,
+) -> LoadResult:
+    """The same load for rows that already have their ``reason``."""
+    clean = with_audit_columns(standardize(flagged.where(F.col("reason").isNull()), as_of), loaded_at)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = quarantine(flagged, order, loaded_at)
     try:
-        clean = with_audit_columns(clean, loaded_at).persist(StorageLevel.MEMORY_AND_DISK)
         check_contract(clean, STAFF_CONTRACT)
         check_contract(rejected, REJECT_CONTRACT)
-        replace_rows(clean, clean_sink)
-        replace_rows(rejected, rejected_sink)
-        return LoadResult(clean.count(), rejected.count())
+        return LoadResult(*replace_tables([(clean, clean_sink), (rejected, rejected_sink)]))
     finally:
-        flagged.unpersist()
         clean.unpersist()
 
 
@@ -158,29 +159,27 @@ def rewrite_report_layout(table: DataFrame, path: str) -> DataFrame:
 
 # --- query entry points ----------------------------------------------------------
 
-def _load_if_sound(raw: DataFrame, order: list[str], name: str) -> None:
-    """Load both tables into a new folder; rows that break the table contract are reported and not loaded."""
-    root = scratch_path(raw.sparkSession, name)
+def _loaded_clean_rows(raw: DataFrame, order: list[str], name: str, keep: list[str] | None = None) -> DataFrame:
+    """Load both tables into a new folder and return the clean rows; verdicts are computed once.
+
+    Rows that break the table contract are reported, and then neither table is written.
+    """
+    flagged, root = stored(with_verdicts(raw, order)), scratch_path(raw.sparkSession, name)
     try:
-        load_quality_tables(raw, TableSink("path", f"{root}/clean"), TableSink("path", f"{root}/rejected"), order)
+        load_verdicts(flagged, *(TableSink("published", root, table=t) for t in ("clean", "rejected")), order)
     except ContractViolation as fault:
         log.warning("neither table was written: %s", fault)
+    return standardize(flagged.where(F.col("reason").isNull()), keep=keep)
 
 
 def csv_files_quality_load_query(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole export files in ``folder`` into fresh tables and return the clean rows."""
-    files = extract_files(spark, folder)
-    _load_if_sound(csv_files_records(files), FILE_ARRIVAL, "csv-files-load")
-    return csv_files_quality_load(files)
+    return _loaded_clean_rows(csv_files_records(extract_files(spark, folder)), FILE_ARRIVAL, "csv-files-load", ["file_id", "record_no"])
 
 
 def staff_quality_load_query(spark: SparkSession, folder: str) -> DataFrame:
     """Load staff_raw into fresh clean and rejected tables and return the clean rows."""
-    from scrubline.plans.quality_load import quality_split
-
-    raw = staff_raw(spark, folder)
-    _load_if_sound(raw, STAFF_ARRIVAL, "staff-load")
-    return quality_split(raw)[1]
+    return _loaded_clean_rows(staff_raw(spark, folder), STAFF_ARRIVAL, "staff-load")
 
 
 def export_clean_csv_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,10 +201,11 @@ REJECTED_TABLE_SCHEMA = "reject_id long, raw_data string, reject_reason string,
 
 
 def _sink(target: str, schema: str) -> TableSink:
-    """``table:NAME`` is a catalog table, anything else a folder."""
+    """``table:NAME`` is a catalog table, anything else a published table: its folder, and its name in it."""
     if target.startswith("table:"):
         return TableSink("table", target.removeprefix("table:"), schema=schema)
-    return TableSink("path", target)
+    root, name = os.path.split(target.rstrip("/"))
+    return TableSink("published", root or ".", table=name)
 
 
 def load_files(spark: SparkSession, raw: str, clean: str, rejected: str, as_of: _dt.date, loaded_at: _dt.datetime) -> LoadResult:

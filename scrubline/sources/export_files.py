@@ -49,16 +49,17 @@ def parse_export_bodies(
     body: str = "body",
     keep: list[str] | None = None,
     fields: list[str] | None = None,
+    defaults: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per data record of every body, mapped to ``fields`` by header name.
 
-    A column missing from the header, or a field missing from a short record, is
-    NULL; surplus fields are dropped; an empty field, quoted or not, is NULL;
+    A column missing from the header has its text in ``defaults`` or is NULL; a field missing
+    from a short record is NULL; surplus fields are dropped; an empty field, quoted or not, is NULL;
     other text is kept exactly.  ``record_no`` counts a file's data records
     from 1.  Empty lines are not records.
     """
     keep = ["file_id"] if keep is None else keep
-    fields = fields or RECORD_FIELDS
+    fields, defaults = fields or RECORD_FIELDS, defaults or {}
     records = F.filter(F.regexp_extract_all(F.col(body), F.lit(RECORD_PATTERN), 1), lambda r: r != "")
     staged = files.select(*keep, records.alias("_recs"))
     header = split_fields(F.col("_recs")[0])
@@ -75,7 +76,8 @@ def parse_export_bodies(
     def field(name: str) -> Column:
         idx = F.array_position(F.col("_header"), F.lit(name)).cast("int")
         value = F.when(idx > 0, F.try_element_at(F.col("_f"), F.when(idx > 0, idx)))
-        return F.when(value != "", value)
+        value = F.when(value != "", value)
+        return F.when(idx == 0, defaults[name]).otherwise(value) if name in defaults else value
 
     return parsed.select(*keep, "record_no", *[field(n).alias(n) for n in fields])
 

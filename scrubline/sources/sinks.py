@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from scrubline.sources.published import PublishedTables
+
 
 @dataclass(frozen=True)
 class TableSink:
@@ -17,7 +19,8 @@ class TableSink:
     ``kind`` is ``"path"`` (a versioned folder: each load adds a new complete
     version and readers take the newest, so nothing is deleted), ``"table"`` (a catalog
     table, created if absent, otherwise overwritten through ``insertInto`` so
-    its definition stays) or ``"jdbc"`` (rows replaced by TRUNCATE then insert,
+    its definition stays), ``"published"`` (the table named ``table`` of the published tables
+    under the folder ``target``; those of one folder change together) or ``"jdbc"`` (rows replaced by TRUNCATE then insert,
     keeping the table's DDL, indexes and views).  ``options`` go to the writer;
     for JDBC they carry ``url``, ``dbtable`` and the credentials, which the
     caller supplies (there are no defaults).  ``schema`` is the column list with which
@@ -29,6 +32,28 @@ class TableSink:
     fmt: str = "parquet"
     options: dict = field(default_factory=dict)
     schema: str | None = None
+    table: str | None = None
+
+
+def replace_tables(loads: list[tuple[DataFrame, TableSink]]) -> list[int]:
+    """Replace the rows of several sinks and return how many rows each got, counted as they are written.
+
+    Published tables of one folder change at once; the other sinks change one after another.
+    """
+    counts, published = [0] * len(loads), {}
+    for at, (df, sink) in enumerate(loads):
+        if sink.kind == "published":
+            published.setdefault(sink.target, {})[at] = (sink.table, df)
+    for root, tables in published.items():
+        written = PublishedTables(loads[0][0].sparkSession, root).publish(dict(tables.values()))["tables"]
+        for at, (name, _) in tables.items():
+            counts[at] = written[name]["rows"]
+    for at, (df, sink) in enumerate(loads):
+        if sink.kind != "published":
+            counted = Observation()
+            replace_rows(df.observe(counted, F.count(F.lit(1)).alias("rows")), sink)
+            counts[at] = counted.get["rows"]
+    return counts
 
 
 def replace_rows(df: DataFrame, sink: TableSink) -> None:
@@ -67,6 +92,8 @@ def read_sink(spark: SparkSession, sink: TableSink) -> DataFrame:
         return read_latest_version(spark, sink.target)
     if sink.kind == "table":
         return spark.table(sink.target)
+    if sink.kind == "published":
+        return PublishedTables(spark, sink.target).read(sink.table)
     return spark.read.format("jdbc").options(**sink.options).option("dbtable", sink.target).load()
 
 
