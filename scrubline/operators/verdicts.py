@@ -29,13 +29,13 @@ from scrubline.functions.text import is_blank, normalize_email
 STAFF_ARRIVAL = ["received_at", "rec_id"]
 
 
-def _first_by_key(df: DataFrame, key: Column, order: list[str], flag: str) -> DataFrame:
-    """One row per key value: the arrival columns of its earliest row, tagged ``flag``."""
+def _first_by_key(df: DataFrame, key: Column, order: list[str], flag: str, within: list[str]) -> DataFrame:
+    """One row per key value and group of ``within``: the arrival columns of its earliest row, tagged ``flag``."""
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
     return (
-        df.select(key.alias("_key"), *order)
+        df.select(key.alias("_key"), *order, *(F.col(c).alias(f"_in_{c}") for c in within))
         .where(F.col("_key").isNotNull())
-        .groupBy("_key")
+        .groupBy("_key", *(f"_in_{c}" for c in within))
         .agg(first)
         .select(*[F.col("_first")[c].alias(c) for c in order], F.lit(True).alias(flag))
     )
@@ -46,18 +46,20 @@ def first_arrival_flags(
     order: list[str],
     id_col: str = "employee_id",
     email_col: str = "email",
+    within: list[str] | None = None,
 ) -> DataFrame:
     """Add ``_dup_id`` and ``_dup_email``: whether an earlier row has the same raw id or normalised email.
 
     ``order`` names columns that together are unique and define arrival order.
-    Rows with a blank id (or email) are never duplicates on that key.
+    Rows with a blank id (or email) are never duplicates on that key.  With ``within``,
+    only earlier rows with equal values in these columns count.
     """
     id_key = F.when(~is_blank(id_col), F.col(id_col))
     email_norm = normalize_email(email_col)
     email_key = F.when(email_norm != "", email_norm)
 
-    by_id = _first_by_key(df, id_key, order, "_first_id")
-    by_email = _first_by_key(df, email_key, order, "_first_email")
+    by_id = _first_by_key(df, id_key, order, "_first_id", within or [])
+    by_email = _first_by_key(df, email_key, order, "_first_email", within or [])
     joined = df.join(by_id, on=order, how="left").join(by_email, on=order, how="left")
     return joined.withColumns({
         "_dup_id": id_key.isNotNull() & F.col("_first_id").isNull(),
@@ -69,15 +71,17 @@ def with_verdicts(
     df: DataFrame,
     order: list[str] | None = None,
     as_of: _dt.date = RUN_DATE,
+    within: list[str] | None = None,
 ) -> DataFrame:
     """Add ``reason``: NULL for a clean row, else the first matching reject reason.
 
     Reasons, in priority order: a blank required field; a duplicate id or email
     (every row counts, rejected or not); an email failing the pattern; a hire
-    date after ``as_of``; a hire date that does not parse.
+    date after ``as_of``; a hire date that does not parse.  ``within`` names columns whose
+    groups are judged apart, such as the load that read a row.
     """
     order = order or STAFF_ARRIVAL
-    flagged = first_arrival_flags(df, order).withColumn("_hire", parse_date("hire_date"))
+    flagged = first_arrival_flags(df, order, within=within).withColumn("_hire", parse_date("hire_date"))
     hire = F.col("_hire") > F.lit(as_of)
     duplicate = F.col("_dup_id") | F.col("_dup_email")
     reason = reason_column(missing_required(), duplicate, invalid_email("email"), hire)

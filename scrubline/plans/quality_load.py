@@ -153,8 +153,8 @@ _RECORD = (
 )
 
 
-def _sql_verdicts(source: str, order: str, as_of: str = "DATE '2025-01-01'") -> str:
-    """Rows of ``source`` plus ``reason``, by the rules, with the given arrival order."""
+def _sql_verdicts(source: str, order: str, as_of: str = "DATE '2025-01-01'", within: str = "") -> str:
+    """Rows of ``source`` plus ``reason``, by the rules, with the given arrival order, duplicates sought ``within`` groups."""
     missing = " OR ".join(_sql_blank(c) for c in ["employee_id", "first_name", "last_name", "email", "hire_date"])
     email_ok = "regexp_matches(email, '^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}$')"
     return f"""
@@ -166,8 +166,8 @@ def _sql_verdicts(source: str, order: str, as_of: str = "DATE '2025-01-01'") ->
         WHEN {_sql_date('hire_date')} IS NULL THEN 'Unparseable hire date'
       END AS reason
      FROM (SELECT *,
-             row_number() OVER (PARTITION BY _idk ORDER BY {order}) AS _rn_id,
-             row_number() OVER (PARTITION BY _emk ORDER BY {order}) AS _rn_em
+             row_number() OVER (PARTITION BY {within}_idk ORDER BY {order}) AS _rn_id,
+             row_number() OVER (PARTITION BY {within}_emk ORDER BY {order}) AS _rn_em
            FROM (SELECT *,
                    CASE WHEN NOT {_sql_blank('employee_id')} THEN employee_id END AS _idk,
                    CASE WHEN lower(trim(email, ' ')) <> '' THEN lower(trim(email, ' ')) END AS _emk
