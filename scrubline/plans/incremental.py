@@ -57,10 +57,16 @@ def verdicts_against_state(batch: DataFrame, state: DataFrame, as_of: _dt.date =
     """``batch`` rows with ``reason``, duplicates judged against state and batch together.
 
     A batch row is first on a key only when it holds the least arrival among
-    the state entry and the batch rows of that key; winners are matched back on
-    the unique arrival columns.
+    the state entry and the batch rows of that key.
+    """
+    return verdicts_by_firsts(batch, first_arrivals(_keys(batch).unionByName(state.select("kind", "key", *STAFF_ARRIVAL))), as_of)
+
+
+def verdicts_by_firsts(batch: DataFrame, firsts: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:
+    """``batch`` rows with ``reason``, given the first arrival of each of their keys.
+
+    Winners are matched back on the unique arrival columns.
     """
-    firsts = first_arrivals(_keys(batch).unionByName(state.select("kind", "key", *STAFF_ARRIVAL)))
     winners = firsts.groupBy(*STAFF_ARRIVAL).agg(
         F.max(F.when(F.col("kind") == "id", True)).alias("_first_id"),
         F.max(F.when(F.col("kind") == "email", True)).alias("_first_email"),

@@ -1,13 +1,17 @@
 """Structured Streaming quality jobs.
 
-``QualityStream`` validates raw rows as they land.  Each micro-batch is judged
-against the keys seen in earlier micro-batches, kept as state files under the
-stream's folder, so verdicts after the last row equal the batch job's over the
-whole table.  Clean rows, quarantined rows and a small verdict log go to
+``QualityStream`` validates raw rows as they land, in two streams.  The first stores each
+micro-batch of raw rows.  The second groups their ids and emails in Spark's keyed state
+store, which keeps the first arrival of every key.  A micro-batch reads and changes
+the state of its own keys only, and gets back their first arrivals; a row is a duplicate
+if it is not the first on both of its keys.  So verdicts after the last row equal the
+batch job's over the whole table, however many keys were seen before.
+
+Clean rows, quarantined rows and a small verdict log go to
 separate sinks, one folder per batch id.  A batch that Spark replays after a
 restart finds its folders committed (a ``_SUCCESS`` marker) and skips them.  Each
 attempt writes to a folder of its own, which takes its place in the sink only when
-it is complete.  State is written last, so a stop at any
+it is complete.  A batch's progress is written last, so a stop at any
 point neither loses nor repeats a row.
 
 Downstream streams read the verdict log and the clean sink as file streams and
@@ -25,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, checkpoint_root, scratch_path
+from scrubline.functions.text import is_blank, normalize_email
 from scrubline.operators.ordinals import sequence_number
 from scrubline.operators.quarantine import pipe_payload
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL
-from scrubline.plans.incremental import KEY_STATE_SCHEMA, _keys, first_arrivals, verdicts_against_state
+from scrubline.plans.incremental import verdicts_by_firsts
 from scrubline.sources.export_files import parse_extract_files
 from scrubline.sources.sinks import read_latest_version
 from scrubline.sources.tables import read_existing, table_path
@@ -58,15 +63,18 @@ def parquet_stream(spark: SparkSession, path: str, schema, max_files: int | None
 
 
 class QualityStream:
-    """Streaming quality split under ``root``: sinks, key state and checkpoints."""
+    """Streaming quality split under ``root``: landed rows, sinks and checkpoints.
+
+    The state of the keys lies in the second stream's checkpoint.  Where there are more keys than fit
+    in the executors' memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of: _dt.date = RUN_DATE,
-                 loaded_at: _dt.datetime = DEFAULT_LOAD_TIME, compact_every: int = 16):
+                 loaded_at: _dt.datetime = DEFAULT_LOAD_TIME):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.loaded_at = loaded_at
-        self.compact_every = compact_every
         checkpoint_root(spark)
 
     def path(self, *parts: str) -> str:
@@ -101,63 +109,47 @@ class QualityStream:
             return self.spark.createDataFrame([], schema)
         return found.where(F.col("batch_id") < batch_id).drop("batch_id")
 
-    def _compactions(self) -> list[int]:
-        """Batch ids up to which the key state has been compacted, committed ones only."""
-        root = self.path("state", "keys_compact")
-        if not _fs_exists(self.spark, root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def _prior_keys(self, batch_id: int) -> DataFrame:
-        """Key state before ``batch_id``: the newest compaction plus the batches after it."""
-        done = [u for u in self._compactions() if u < batch_id]
-        tail = self._prior(os.path.join("state", "keys"), batch_id, KEY_STATE_SCHEMA)
-        if not done:
-            return tail
-        upto = done[-1]
-        base = self.spark.read.parquet(self.path("state", "keys_compact", f"upto={upto}"))
-        later = read_existing(self.spark, self.path("state", "keys"))
-        if later is None:
-            return base
-        return base.unionByName(later.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).drop("batch_id"))
-
-    def _maybe_compact(self, batch_id: int) -> None:
-        """Every ``compact_every`` batches, fold the per-batch key files into one table.
-
-        Without it each micro-batch would list and read one small file set per
-        earlier batch.  The compaction is a new folder; older files stay.
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch of raw rows."""
+        self._write_once(batch, "landed", batch_id)
+
+    def _first_arrivals(self) -> DataFrame:
+        """A stream of the landed rows' keys with the first arrival of each among all rows so far.
+
+        One more key, of kind ``batch``, tells up to which batch the rows have been read.
         """
-        if (batch_id + 1) % self.compact_every:
+        schema = self.spark.read.parquet(self.path("landed")).schema
+        rows = self.spark.readStream.schema(schema).parquet(self.path("landed"))
+        email = normalize_email("email")
+        keys = {"id": F.when(~is_blank("employee_id"), F.col("employee_id")), "email": F.when(email != "", email), "batch": F.lit("")}
+        entries = F.array(*(F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()))
+        keyed = rows.select(*STAFF_ARRIVAL, "batch_id", F.inline(entries)).where("key IS NOT NULL")
+        return keyed.groupBy("kind", "key").agg(
+            F.min(F.struct(*STAFF_ARRIVAL)).alias("first"), F.max("batch_id").alias("upto")).select("kind", "key", "first.*", "upto")
+
+    def judge(self, firsts: DataFrame, batch_id: int) -> None:
+        """Judge the rows landed since the last batch by the first arrivals of their keys, and write all sinks."""
+        # the stateful part runs once in every attempt, also in a replayed one: only then is the keys' state kept
+        attempt = self.path("_attempts", uuid.uuid4().hex)
+        firsts.write.parquet(attempt)
+        if _fs_exists(self.spark, self.path("progress", f"batch_id={batch_id}", "_SUCCESS")):
             return
-        target = self.path("state", "keys_compact", f"upto={batch_id}")
-        if not _fs_exists(self.spark, os.path.join(target, "_SUCCESS")):
-            self._publish(self._prior_keys(batch_id + 1), target)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge one micro-batch against earlier ones and write its outputs."""
-        if _fs_exists(self.spark, self.path("state", "keys", f"batch_id={batch_id}", "_SUCCESS")):
-            self._maybe_compact(batch_id)
+        firsts = self.spark.read.parquet(attempt)
+        upto = firsts.where("kind = 'batch'").agg(F.max("upto")).first()[0]
+        if upto is None:
             return
-        state = self._prior_keys(batch_id)
-        done_rejects = self._prior(os.path.join("state", "rejects"), batch_id, "rejects long")
-        offset = done_rejects.agg(F.sum("rejects")).first()[0] or 0
+        before = self._prior("progress", batch_id, "upto long, rejects long, keys long").agg(F.max("upto"), F.sum("rejects")).first()
+        landed = self.spark.read.parquet(self.path("landed")).where(
+            (F.col("batch_id") > (-1 if before[0] is None else before[0])) & (F.col("batch_id") <= upto)).drop("batch_id")
 
-        flagged = verdicts_against_state(batch, state, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = verdicts_by_firsts(landed, firsts, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
         clean = standardize(flagged.where(F.col("reason").isNull()), self.as_of, keep=["rec_id"])
         self._write_once(clean, "clean", batch_id)
 
         rejected = flagged.where(F.col("reason").isNotNull()).select(
             *STAFF_ARRIVAL, pipe_payload().alias("raw_data"), F.col("reason").alias("reject_reason")
         )
-        numbered = sequence_number(rejected, STAFF_ARRIVAL, name="reject_id", start=offset + 1)
+        numbered = sequence_number(rejected, STAFF_ARRIVAL, name="reject_id", start=(before[1] or 0) + 1)
         quarantine = numbered.select(
             "reject_id", "raw_data", "reject_reason",
             F.lit(self.loaded_at).cast("timestamp_ntz").alias("rejected_at"),
@@ -166,25 +158,26 @@ class QualityStream:
 
         verdicts = flagged.select("rec_id", "received_at", F.col("reason").alias("reject_reason"))
         self._write_once(verdicts, "verdicts", batch_id)
-
-        count = flagged.where(F.col("reason").isNotNull()).count()
-        self._write_once(self.spark.createDataFrame([(count,)], "rejects long"), os.path.join("state", "rejects"), batch_id)
-        new_keys = first_arrivals(_keys(batch)).join(state.select("kind", "key"), ["kind", "key"], "left_anti")
-        self._write_once(new_keys, os.path.join("state", "keys"), batch_id)
+        rejects = flagged.where(F.col("reason").isNotNull()).count()
+        done = self.spark.createDataFrame([(upto, rejects, firsts.count())], "upto long, rejects long, keys long")
+        self._write_once(done, "progress", batch_id)
         flagged.unpersist()
-        self._maybe_compact(batch_id)
 
-    def run(self, source: DataFrame, trigger_once: bool = True):
-        """Start (or resume) the stream; with ``trigger_once`` drain what is there and stop."""
-        writer = source.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", self.path("checkpoints", "split")
-        )
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        query = writer.start()
-        if trigger_once:
+    def _start(self, rows: DataFrame, step, name: str, mode: str, drain: bool):
+        writer = rows.writeStream.outputMode(mode).foreachBatch(step).option("checkpointLocation", self.path("checkpoints", name))
+        query = (writer.trigger(availableNow=True) if drain else writer).start()
+        if drain:
             query.awaitTermination()
         return query
 
+    def run(self, source: DataFrame, trigger_once: bool = True) -> list:
+        """Start (or resume) both streams; with ``trigger_once`` drain what is there and stop."""
+        if not trigger_once and not _fs_exists(self.spark, self.path("landed")):
+            # an empty first batch, so that the second stream knows the columns
+            self.land(self.spark.createDataFrame([], source.schema), -1)
+        landing = self._start(source, self.land, "land", "append", trigger_once)
+        return [landing, self._start(self._first_arrivals(), self.judge, "judge", "update", trigger_once)]
+
     def clean_rows(self) -> DataFrame:
         """The clean sink: ``rec_id`` and the 20 standardised columns."""
         return self.spark.read.parquet(self.path("clean")).select("rec_id", *CLEAN_COLUMNS)

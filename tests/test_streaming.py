@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from scrubline.functions.text import normalize_email
 from scrubline.plans.quality_load import staff_quality_load_query, staff_quality_rejects_query
+from scrubline.sources.export_files import parse_extract_files
 from scrubline.streaming.quality_stream import QualityStream, late_records, parquet_stream, run_to_sink
 
 
@@ -34,7 +37,7 @@ def test_split_stream_with_restart_equals_batch(spark, small, scratch):
     os.makedirs(source_dir)
     staged = os.path.join(scratch, "staged")
     land(raw, staged, 4)
-    stream = QualityStream(spark, os.path.join(scratch, "stream"), compact_every=2)
+    stream = QualityStream(spark, os.path.join(scratch, "stream"))
     parts = sorted(os.listdir(staged))
     for name in parts[:2]:
         for f in os.listdir(os.path.join(staged, name)):
@@ -46,10 +49,15 @@ def test_split_stream_with_restart_equals_batch(spark, small, scratch):
             if f.endswith(".parquet"):
                 os.link(os.path.join(staged, name, f), os.path.join(source_dir, f"{name}-{f}"))
         time.sleep(0.05)
-    stream = QualityStream(spark, os.path.join(scratch, "stream"), compact_every=2)
+    stream = QualityStream(spark, os.path.join(scratch, "stream"))
     stream.run(parquet_stream(spark, source_dir, raw.schema, max_files=1))
-    assert len(os.listdir(os.path.join(scratch, "stream", "clean"))) >= 4
-    assert stream._compactions()
+    assert len(os.listdir(os.path.join(scratch, "stream", "clean"))) == 2
+    # the second run only got the keys of its own rows back from the state store
+    landed = spark.read.parquet(stream.path("landed"))
+    keys = lambda rows: rows.where("trim(employee_id) != ''").select("employee_id").distinct().count() + rows.select(
+        normalize_email("email").alias("email")).where("email != ''").distinct().count() + 1
+    done = spark.read.parquet(stream.path("progress")).where("batch_id = 1").first()
+    assert done["keys"] == keys(landed.where("batch_id >= 2")) < keys(landed)
     got = stream.clean_rows().drop("rec_id")
     assert rows_of(got.collect()) == rows_of(staff_quality_load_query(spark, small).collect())
     assert rows_of(stream.quarantine_rows().collect()) == rows_of(staff_quality_rejects_query(spark, small).collect())
@@ -61,11 +69,12 @@ def test_split_stream_with_restart_equals_batch(spark, small, scratch):
 
 
 def test_replayed_batch_is_skipped(spark, small, scratch):
-    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+    path = os.path.join(small, "staff_raw.parquet")
     stream = QualityStream(spark, os.path.join(scratch, "stream"))
-    stream.process(raw, 0)
+    stream.run(parquet_stream(spark, path, spark.read.parquet(path).schema))
     first = rows_of(stream.clean_rows().collect())
-    stream.process(raw, 0)
+    stream.land(spark.read.parquet(path), 0)
+    stream.judge(spark.createDataFrame([], "kind string, key string, received_at timestamp_ntz, rec_id long, upto int"), 0)
     assert rows_of(stream.clean_rows().collect()) == first
 
 
@@ -81,25 +90,36 @@ def test_late_records_stream(spark, small, scratch):
     assert got.select("rec_id").distinct().count() == got.count()
 
 
-def test_stop_between_sinks_then_replay(spark, small, scratch):
-    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+def test_stop_between_sinks_then_replay(spark, small, scratch, monkeypatch):
+    path = os.path.join(small, "staff_raw.parquet")
+    source = parquet_stream(spark, path, spark.read.parquet(path).schema)
     stream = QualityStream(spark, os.path.join(scratch, "stream"))
     real = stream._write_once
-    calls = []
 
-    def stop_after_first(df, sink, batch_id):
-        if calls:
+    def stop_after_clean(df, sink, batch_id):
+        if sink == "quarantine":
             raise RuntimeError("stopped")  # made-up failure between two sinks
-        calls.append(sink)
         real(df, sink, batch_id)
 
-    stream._write_once = stop_after_first
-    try:
-        stream.process(raw, 0)
-    except RuntimeError:
-        pass
-    stream._write_once = real
-    stream.process(raw, 0)
+    monkeypatch.setattr(stream, "_write_once", stop_after_clean)
+    with pytest.raises(Exception, match="stopped"):
+        stream.run(source)
+    monkeypatch.undo()
+    stream = QualityStream(spark, os.path.join(scratch, "stream"))
+    stream.run(source)
     got = stream.clean_rows().drop("rec_id")
     assert rows_of(got.collect()) == rows_of(staff_quality_load_query(spark, small).collect())
     assert rows_of(stream.quarantine_rows().collect()) == rows_of(staff_quality_rejects_query(spark, small).collect())
+
+
+def test_file_ingest_goes_on_after_a_restart(spark, small, scratch):
+    """Files that land between two runs are parsed once each."""
+    files = spark.read.parquet(os.path.join(small, "extract_files.parquet"))
+    landing, sink, checkpoint = (os.path.join(scratch, n) for n in ("landing", "records", "checkpoint"))
+    ids = [r.file_id for r in files.select("file_id").orderBy("file_id").collect()]
+    for part in (ids[:1], ids[1:], []):
+        if part:
+            files.where(F.col("file_id").isin(part)).write.mode("append").parquet(landing)
+        run_to_sink(parse_extract_files(parquet_stream(spark, landing, files.schema)), sink, checkpoint)
+        done = files.where(F.col("file_id") <= ids[0]) if part == ids[:1] else files
+        assert rows_of(spark.read.parquet(sink).collect()) == rows_of(parse_extract_files(done).collect())
