@@ -57,6 +57,13 @@ def _stacked(raw: DataFrame, fields: list[str]) -> DataFrame:
     return raw.select(F.expr(f"stack({len(fields)}, {pairs}) AS (column_name, value)"))
 
 
+def _each_field(profile: DataFrame, fields: list[str]) -> DataFrame:
+    """``profile`` with a row for each field, also where the table had no rows to count."""
+    names = profile.sparkSession.createDataFrame([(f,) for f in fields], "column_name string")
+    counts = [c for c in profile.columns if c not in ("column_name", "max_length")]
+    return names.join(profile, "column_name", "left").fillna(0, counts)
+
+
 def column_profile(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Per record field: NULL rows, blank rows, exact distinct values, longest value.
 
@@ -66,12 +73,13 @@ def column_profile(raw: DataFrame, fields: list[str] | None = None) -> DataFrame
     fields = fields or RECORD_FIELDS
     per_value = _stacked(raw, fields).groupBy("column_name", "value").agg(rows().alias("n"))
     v = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
         F.coalesce(F.sum(F.when(v.isNotNull() & (F.trim(v) == ""), F.col("n"))), F.lit(0)).cast("long").alias("blank_rows"),
         F.count(v).alias("distinct_values"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
     )
+    return _each_field(profile, fields)
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -91,12 +99,13 @@ def approx_column_profile(raw: DataFrame, fields: list[str] | None = None, rsd:
     """
     fields = fields or RECORD_FIELDS
     v = F.col("value")
-    return _stacked(raw, fields).groupBy("column_name").agg(
+    profile = _stacked(raw, fields).groupBy("column_name").agg(
         F.count_if(v.isNull()).alias("null_rows"),
         F.count_if(v.isNotNull() & (F.trim(v) == "")).alias("blank_rows"),
         F.approx_count_distinct(v, rsd).alias("approx_distinct"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
     )
+    return _each_field(profile, fields)
 
 
 def salary_format_audit(raw: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def department_band_rollup(table: DataFrame) -> DataFrame:
     aggregate; ``grouping_id`` tells a NULL department apart from a subtotal.
     """
     gid = F.grouping_id("department", "salary_band")
-    return (
+    counts = (
         table.rollup("department", "salary_band")
         .agg(rows().alias("headcount"), gid.alias("_gid"))
         .select(
@@ -157,6 +157,9 @@ def department_band_rollup(table: DataFrame) -> DataFrame:
             "headcount",
         )
     )
+    # a table without rows still has a total
+    none = table.sparkSession.createDataFrame([("total", None, None, 0)], counts.schema)
+    return counts.unionByName(none).groupBy("level", "department", "salary_band").agg(F.sum("headcount").alias("headcount"))
 
 
 DEPARTMENT_BAND_ROLLUP_SQL = """

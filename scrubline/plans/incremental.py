@@ -34,6 +34,8 @@ from scrubline.operators.verdicts import STAFF_ARRIVAL
 from scrubline.sources.tables import read_existing, staff_raw
 from scrubline.plans.quality_load import STAFF_VERDICTS_SQL, _STANDARDIZED
 
+# Days of a backlog that are loaded and committed together.
+DAYS_PER_COMMIT = 92
 KEY_STATE_SCHEMA = "kind string, key string, received_at timestamp_ntz, rec_id long"
 
 
@@ -134,10 +136,10 @@ class IncrementalLoader:
         rows = self.spark.read.parquet(self._path("state"))
         return rows.join(commits.select("run_id").distinct(), "run_id", "left_semi").drop("run_id")
 
-    def run(self, raw: DataFrame, days: list[_dt.date] | None = None, days_per_commit: int | None = None) -> list[_dt.date]:
+    def run(self, raw: DataFrame, days: list[_dt.date] | None = None, days_per_commit: int = DAYS_PER_COMMIT) -> list[_dt.date]:
         """Load ``days`` (default: every arrival day no commit names yet); return them.
 
-        Each ``days_per_commit`` days are committed together, by default all of them: a
+        Each ``days_per_commit`` days are committed together: a
         daily run has one, and a long backlog is cheaper in few large steps.  A stop keeps what
         was committed.  Arrival days are listed with one aggregate (one row per day).
         """
@@ -147,9 +149,8 @@ class IncrementalLoader:
             done = set(self.finished_days())
             days = [d for d in present if d not in done]
         days = sorted(days)
-        step = days_per_commit or len(days) or 1
-        for first in range(0, len(days), step):
-            self._load_days(raw, days[first : first + step])
+        for first in range(0, len(days), days_per_commit):
+            self._load_days(raw, days[first : first + days_per_commit])
         return days
 
     def _load_days(self, raw: DataFrame, days: list[_dt.date]) -> None:
@@ -157,7 +158,10 @@ class IncrementalLoader:
         day = F.to_date("received_at")
         run = self._last_run() + 1
         run_id = f"{run:08d}-{uuid.uuid4().hex[:8]}"
-        batch = raw.where(day.isin(days)).withColumn("load_day", day)
+        # the range lets the reader skip files and row groups of other days
+        time = lambda d: F.lit(d.isoformat()).cast("timestamp_ntz")
+        during = (F.col("received_at") >= time(days[0])) & (F.col("received_at") < time(days[-1] + _dt.timedelta(days=1)))
+        batch = raw.where(during & day.isin(days)).withColumn("load_day", day)
         state = self._state().join(_keys(batch).select("kind", "key"), ["kind", "key"], "left_semi")
         flagged = verdicts_against_state(batch, state, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))

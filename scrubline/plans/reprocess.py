@@ -40,7 +40,8 @@ def _placement(lazy: str) -> str:
     """A pattern of a whole payload.  With ``lazy`` "?" it tries the same placements in the opposite order."""
     # an address has letters and digits, and so has its last part if it holds bars, such as a flat
     part = r"(?=[^|]*\p{L})(?=[^|]*\d)[^|]*+"
-    address = rf"(?!{_MONEY}\|){part}(?:(?:\|[^|]*+){{0,20}}{lazy}\|{part})?{lazy}"
+    between = rf"(?:[\s\S]*{lazy}\|)?{lazy}"
+    address = rf"(?!{_MONEY}\|){part}(?:\|{between}{part})?{lazy}"
     shapes = {**_SHAPES, "address": address}
     needed = "".join(rf"({shapes[f]})\|" for f in RECORD_FIELDS[:5])
     return "^" + needed + "".join(rf"(?:({shapes[f]})\|)?{lazy}" for f in RECORD_FIELDS[5:]) + "$"

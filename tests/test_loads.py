@@ -200,9 +200,10 @@ def test_payload_parts_go_to_the_fields_they_fit(spark):
         return [changes.get(f, v) for f, v in zip(RECORD_FIELDS, full)]
 
     records = [row(), row(manager_id=None), row(address="5 Elm St|Apt 2"), row(state=None, address="5 Elm St|Apt 2"),
+               row(address="5 Elm St" + "|x" * 100 + "|Apt 2"),
                row(birth_date=None, zip_code=None), row(job_title=None), row(email="none"), row(address="|" * 50_000 + "1")]
     log = spark.createDataFrame([(i, "x", "|".join(v for v in r if v is not None)) for i, r in enumerate(records)],
                                 "reject_id long, reject_reason string, raw_data string")
     got = {r.reject_id: list(r[2:]) for r in payload_records(log).collect()}
-    assert got == dict(enumerate(records[:5]))  # without a job title, the department could be one
+    assert got == dict(enumerate(records[:6]))  # without a job title, the department could be one
     assert unplaced_payloads(log) == 3
