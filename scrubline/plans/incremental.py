@@ -21,14 +21,15 @@ import os
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
 from scrubline.functions.parse import parse_date
 from scrubline.functions.rules import invalid_email, missing_required, reason_column
 from scrubline.functions.text import is_blank, normalize_email
-from scrubline.operators.quarantine import pipe_payload
+from scrubline.operators.ordinals import sequence_number
+from scrubline.operators.quarantine import REJECT_COLUMNS, pipe_payload
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL
 from scrubline.sources.tables import read_existing, staff_raw
@@ -199,6 +200,26 @@ class IncrementalLoader:
         """Every committed day's rejected rows, from the latest run of each day."""
         return self._latest("rejected").select("load_day", "rec_id", "raw_data", "reject_reason", "rejected_at")
 
+    def versions(self) -> DataFrame:
+        """``(version, load_day, clean_rows, rejected_rows)``: how many rows both tables held after each committed day.
+
+        A commit makes the rows of both tables visible at once.  No later day changes a
+        verdict, so the tables of an earlier version are the rows up to its day.
+        """
+        days = self._commits().select("load_day").distinct()
+        for name in ("clean", "rejected"):
+            days = days.join(self._latest(name).groupBy("load_day").agg(F.count(F.lit(1)).alias(name)), "load_day", "left")
+        # one row per day
+        so_far = Window.orderBy("load_day")
+        total = lambda name: F.sum(F.coalesce(name, F.lit(0))).over(so_far).alias(f"{name}_rows")
+        return days.select(F.row_number().over(so_far).cast("long").alias("version"), "load_day", total("clean"), total("rejected"))
+
+    def read_version(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The clean and the rejected table as they were after the day of ``version``."""
+        day = self.finished_days()[version - 1]
+        clean, rejected = (self._latest(name).where(F.col("load_day") <= F.lit(day)) for name in ("clean", "rejected"))
+        return clean.select(CLEAN_COLUMNS), sequence_number(rejected, STAFF_ARRIVAL, "reject_id").select(REJECT_COLUMNS)
+
 
 def incremental_daily_load(raw: DataFrame, root: str, as_of: _dt.date = RUN_DATE) -> DataFrame:
     """Load every pending arrival day of ``raw`` under ``root`` and return all clean rows."""
@@ -212,9 +233,23 @@ def incremental_daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
     return incremental_daily_load(staff_raw(spark, folder), scratch_path(spark, "incremental-load"))
 
 
+def versioned_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staff_raw day by day into a fresh folder; how many rows both tables held after each day."""
+    loader = IncrementalLoader(spark, scratch_path(spark, "versioned-load"))
+    loader.run(staff_raw(spark, folder))
+    return loader.versions()
+
+
 # --- the same results in DuckDB SQL over views named after the tables ------------
 
 
 INCREMENTAL_DAILY_LOAD_SQL = (
     f"SELECT CAST(received_at AS DATE) AS load_day, {_STANDARDIZED} FROM {STAFF_VERDICTS_SQL} WHERE reason IS NULL"
 )
+
+VERSIONED_LOAD_SQL = f"""
+WITH d AS (SELECT CAST(received_at AS DATE) AS load_day, count(*) FILTER (WHERE reason IS NULL) AS c,
+                  count(*) FILTER (WHERE reason IS NOT NULL) AS r FROM {STAFF_VERDICTS_SQL} GROUP BY 1)
+SELECT row_number() OVER (ORDER BY load_day) AS version, load_day, CAST(sum(c) OVER (ORDER BY load_day) AS BIGINT) AS clean_rows,
+       CAST(sum(r) OVER (ORDER BY load_day) AS BIGINT) AS rejected_rows FROM d
+"""

@@ -134,8 +134,9 @@ def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> Data
     return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
-# Columns that name the folders of the report layout.
+# Columns that name the folders of the report layout, and those by which single rows are looked up.
 LAYOUT_KEYS = ["salary_band", "status"]
+LOOKUP_COLUMNS = ["employee_id", "email"]
 
 
 def write_report_layout(table: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -147,13 +148,17 @@ def write_report_layout(table: DataFrame, path: str, partitions: int | None = No
     sorted already in partition order; NULL status gets its own folder.  A folder
     name cannot hold an empty string, so rows with an empty band or status lie in the
     NULL folder and an ordinary column, ``blank_keys``, tells which of the two is empty.
+
+    Ids and emails are spread over all files.  Each row group has a Bloom filter of them, so a look-up of
+    one id or email skips nearly all row groups that do not hold it.
     """
     spark = table.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = ["salary_band", "status", "department", "hire_date"]
     blank = F.concat_ws(",", *[F.when(F.col(c) == "", c) for c in LAYOUT_KEYS])
     laid = table.withColumn("blank_keys", blank).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("errorifexists").partitionBy(*LAYOUT_KEYS).parquet(path)
+    blooms = {f"parquet.bloom.filter.{k}#{c}": v for c in LOOKUP_COLUMNS for k, v in (("enabled", "true"), ("adaptive.enabled", "true"))}
+    laid.write.mode("errorifexists").options(**blooms).partitionBy(*LAYOUT_KEYS).parquet(path)
 
 
 def read_report_layout(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

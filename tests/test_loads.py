@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.operators.contract import ContractViolation
-from scrubline.operators.standardize import CLEAN_COLUMNS
+from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import with_verdicts
 from scrubline.plans.incremental import IncrementalLoader
 from scrubline.functions.rules import RECORD_FIELDS
@@ -207,3 +207,39 @@ def test_payload_parts_go_to_the_fields_they_fit(spark):
     got = {r.reject_id: list(r[2:]) for r in payload_records(log).collect()}
     assert got == dict(enumerate(records[:6]))  # without a job title, the department could be one
     assert unplaced_payloads(log) == 3
+
+
+def test_versions_stay_readable(spark, small, scratch):
+    raw = spark.read.parquet(os.path.join(small, "staff_raw.parquet"))
+    loader = IncrementalLoader(spark, os.path.join(scratch, "inc"))
+    days = loader.run(raw)
+    versions = loader.versions().orderBy("version").collect()
+    assert [(r.version, r.load_day) for r in versions] == list(enumerate(days, 1))
+    middle = versions[len(days) // 2]
+    so_far = raw.where(F.to_date("received_at") <= F.lit(middle.load_day))
+    clean, rejected = loader.read_version(middle.version)
+    assert (clean.count(), rejected.count()) == (middle.clean_rows, middle.rejected_rows)
+    want = standardize(with_verdicts(so_far).where("reason IS NULL"))
+    assert clean.exceptAll(want).count() == 0 and want.exceptAll(clean).count() == 0
+    assert sorted(r.reject_id for r in rejected.collect()) == list(range(1, middle.rejected_rows + 1))
+
+
+def test_single_ids_are_found_in_few_row_groups(spark, medium, scratch):
+    from scrubline.sources.sinks import write_report_layout
+
+    table = spark.read.parquet(os.path.join(medium, "staff_table.parquet")).where("employee_id IS NOT NULL")
+    path = os.path.join(scratch, "layout")
+    write_report_layout(table, path, partitions=8)
+    some = table.orderBy(F.rand(1)).first()["employee_id"]
+    found = spark.read.parquet(path).where(F.col("employee_id") == some)
+    # without a filter above the scan, what the reader lets through are whole row groups
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan()
+        while plan.children().size():
+            plan = plan.children().head()
+        read = plan.metrics().get("numOutputRows").get().value()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert rows and read < table.count() / 4

@@ -8,7 +8,7 @@ import pytest
 
 from helpers import same_as_sql
 from scrubline.operators import audits, clusters, contract, hierarchy, history, reports
-from scrubline.plans import golden_record, load, merge, quality_load, rule_changes
+from scrubline.plans import golden_record, incremental, load, merge, quality_load, rule_changes
 
 CASES = [
     (quality_load.record_verdicts_query, quality_load.RECORD_VERDICTS_SQL),
@@ -27,6 +27,7 @@ CASES = [
     (audits.redelivered_file_audit_query, audits.REDELIVERED_FILE_AUDIT_SQL),
     (audits.column_profile_query, audits.COLUMN_PROFILE_SQL),
     (audits.late_extract_audit_query, audits.LATE_EXTRACT_AUDIT_SQL),
+    (incremental.versioned_load_query, incremental.VERSIONED_LOAD_SQL),
     (merge.append_reject_log_query, merge.APPEND_REJECT_LOG_SQL),
     (merge.upsert_staff_table_query, merge.UPSERT_STAFF_TABLE_SQL),
     (merge.load_diff_query, merge.LOAD_DIFF_SQL),
