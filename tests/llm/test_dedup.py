@@ -51,7 +51,7 @@ def test_shared_lines(spark):
         stay = [x for x in lines if key(x) not in gone or gone[key(x)] == i]
         want.append((i, text if len(stay) == len(lines) else "\n".join(stay), len(lines), len(lines) - len(stay)))
     left = drop_shared_lines(docs)
-    assert Counter((r.doc_id, r.text, r.__n_lines, r.__n_dropped) for r in left.collect()) == Counter(want)
+    assert Counter((r.doc_id, r.text, r["__n_lines"], r["__n_dropped"]) for r in left.collect()) == Counter(want)
     assert left.columns == [*docs.columns, "__n_lines", "__n_dropped"]
     assert drop_shared_lines(empty(spark)).isEmpty()
 
