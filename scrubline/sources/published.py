@@ -1,7 +1,7 @@
 """Tables that change together.
 
-Each publication writes new folders for the tables that change, and then one small
-commit file that names the current folder of every table.  Readers follow the newest commit, so
+Each publication writes new folders for the rows that change, and then one small
+commit file that names the current folders of every table.  Readers follow the newest commit, so
 they see all tables as they were before a load or all as they are after it.  A load that
 stops half-way leaves folders that no commit names.  Earlier commits stay readable.
 
@@ -79,24 +79,26 @@ class PublishedTables:
         return sorted(int(s.getPath().getName().removesuffix(".json")) for s in self._fs.listStatus(place))
 
     def commit(self, version: int | None = None) -> dict:
-        """The commit ``version``, or the newest: ``version`` and, per table, its ``folder`` and ``rows``."""
+        """The commit ``version``, or the newest: ``version`` and, per table, its ``folders`` and ``rows``."""
         known = self.versions()
         version = version or (known[-1] if known else 0)
         text = self._read_text(f"_commits/{version}.json") if version else None
         return json.loads(text) if text else {"version": 0, "tables": {}}
 
-    def publish(self, tables: dict[str, DataFrame]) -> dict:
-        """Replace the rows of ``tables`` at once and return the new commit; other tables stay.
+    def publish(self, tables: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> dict:
+        """Replace the rows of ``tables`` and add those of ``added`` at once; return the new commit.
 
-        Rows are counted by the jobs that write them.
+        Other tables stay.  Rows are counted by the jobs that write them, and rows that
+        a table already holds are not written again when others are added.
         """
         last = self.commit()
-        version, written = last["version"] + 1, dict(last["tables"])
-        for name, rows in tables.items():
+        version, written = last["version"] + 1, {n: t for n, t in last["tables"].items() if n not in tables}
+        for name, rows in [*tables.items(), *(added or {}).items()]:
             folder, counted = f"{name}/{version}-{uuid.uuid4().hex[:8]}", Observation()
             declared = self._as_declared(name, rows).observe(counted, F.count(F.lit(1)).alias("rows"))
             declared.write.parquet(os.path.join(self.root, folder))
-            written[name] = {"folder": folder, "rows": counted.get["rows"]}
+            before = written.get(name, {"folders": [], "rows": 0})
+            written[name] = {"folders": [*before["folders"], folder], "rows": before["rows"] + counted.get["rows"]}
         commit = {"version": version, "tables": written}
         self._write_text(f"_commits/{version}.json", json.dumps(commit))
         return commit
@@ -104,4 +106,4 @@ class PublishedTables:
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
         """A table as of one commit or the newest; None if it was never published."""
         found = self.commit(version)["tables"].get(name)
-        return found and self.spark.read.parquet(os.path.join(self.root, found["folder"]))
+        return found and self.spark.read.parquet(*(os.path.join(self.root, f) for f in found["folders"]))

@@ -7,7 +7,7 @@ import decimal
 import math
 import os
 
-TABLES = ["staff_raw", "staff_table", "reject_log", "load_rows", "extract_files", "orders"]
+TABLES = ["staff_raw", "staff_table", "reject_log", "load_rows", "extract_files", "pair_reviews", "orders"]
 
 
 def norm(v):

@@ -7,8 +7,8 @@ import os
 import pytest
 
 from helpers import same_as_sql
-from scrubline.operators import audits, clusters, contract, hierarchy, history, reports
-from scrubline.plans import golden_record, incremental, load, merge, quality_load, rule_changes
+from scrubline.operators import audits, clusters, contract, dependencies, hierarchy, history, reports, withdrawals
+from scrubline.plans import golden_record, incremental, load, merge, quality_load, repairs, review_dossier, rule_changes
 
 CASES = [
     (quality_load.record_verdicts_query, quality_load.RECORD_VERDICTS_SQL),
@@ -35,6 +35,10 @@ CASES = [
     (history.monthly_staff_snapshot_query, history.MONTHLY_STAFF_SNAPSHOT_SQL),
     (golden_record.golden_staff_record_query, golden_record.GOLDEN_STAFF_RECORD_SQL),
     (rule_changes.rule_change_impact_query, rule_changes.RULE_CHANGE_IMPACT_SQL),
+    (repairs.repair_rejected_rows_query, repairs.REPAIR_REJECTED_ROWS_SQL),
+    (review_dossier.open_review_dossier_query, review_dossier.OPEN_REVIEW_DOSSIER_SQL),
+    (withdrawals.file_withdrawal_impact_query, withdrawals.FILE_WITHDRAWAL_IMPACT_SQL),
+    (dependencies.field_dependencies_query, dependencies.FIELD_DEPENDENCIES_SQL),
     (clusters.duplicate_clusters_query, clusters.DUPLICATE_CLUSTERS_SQL),
     (hierarchy.org_chain_depth_query, hierarchy.ORG_CHAIN_DEPTH_SQL),
     (hierarchy.manager_cycles_query, hierarchy.MANAGER_CYCLES_SQL),
