@@ -29,6 +29,8 @@ from scrubline.operators.joins import look_up
 # Payloads below this size are stored again rather than referred to.
 MIN_SHARED_BYTES = 1000
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 512 << 20
+# About how much, before compression, one task reads back.
+TASK_BYTES = 128 << 20
 FETCHED = "2024-01-01T00:00:00Z"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # The seekable format's numbers: a skippable frame's magic, and that of the seek table.
@@ -63,12 +65,17 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, block.partition(b"\r\n\r\n")[2]
 
 
+def arrow_uri(uri: str) -> str:
+    """``uri`` as Arrow's file systems know it: what Spark calls s3a is s3 there."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 class _Bundle:
     """A bundle that is being written: frames one after the other, the seek table at the end."""
 
     def __init__(self, folder: str):
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        system, path = FileSystem.from_uri(self.path)
+        system, path = FileSystem.from_uri(arrow_uri(self.path))
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.file, self.frames, self.open, self.size = system.open_output_stream(path, compression=None), [], [], 0
         self.bytes = 0
@@ -168,7 +175,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
             found = []
             for _, path, number, offset, length in zip(*(batch[c].to_pylist() for c in range(5))):
                 if path != bundle:
-                    system, local = FileSystem.from_uri(path)
+                    system, local = FileSystem.from_uri(arrow_uri(path))
                     file, bundle, frame = system.open_input_file(local), path, None
                     starts = seek_table(file, file.size())
                 if number != frame:
@@ -185,7 +192,10 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), kinds)],
                                       names=[c.split()[0] for c in RECORD.split(", ")])
 
-    placed = index.select("page_id", "bundle", "frame", "offset", "length").repartition("bundle", "frame")
+    # The index is small beside the records, so its own size must not decide how many tasks read them.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    placed = index.select("page_id", "bundle", "frame", "offset", "length").repartition(tasks, "bundle", "frame")
     return placed.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, RECORD)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import zstandard
 from pyspark.sql import functions as F
 
-from scrubline.llm.warc import read_records, write_archive
+from scrubline.llm.warc import arrow_uri, read_records, write_archive
 
 SCHEMA = "page_id long, url string, html string, size long, digest string"
 
@@ -37,3 +37,13 @@ def test_round_trip(spark, scratch, monkeypatch):
             whole += zstandard.ZstdDecompressor().stream_reader(io.BytesIO(f.read()), read_across_frames=True).read()
     assert whole.count(b"WARC/1.1\r\n") == len(rows)
     assert read_records(write_archive(pages.limit(0), f"{scratch}/empty")).isEmpty()
+
+
+def test_reading_takes_several_tasks(spark, scratch):
+    pages = spark.range(3000).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 512), 20) AS html")
+    read = read_records(write_archive(pages, f"{scratch}/archive"))
+    assert read.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and read.count() == 3000
+
+
+def test_names_of_s3_paths():
+    assert [arrow_uri(u) for u in ("s3a://b/k", "s3n://b/k", "s3://b/k", "/tmp/s3a://b")] == ["s3://b/k"] * 3 + ["/tmp/s3a://b"]
