@@ -190,3 +190,13 @@ def test_person_matcher_links_equal_rows(raw):
     for person in found.values():
         sizes[person] = sizes.get(person, 0) + 1
     assert max(sizes.values()) < len(found) / 10
+
+
+def test_person_matcher_agrees_with_reviewed_pairs(spark, medium):
+    from scrubline.operators.matcher import learned_person_matcher_query
+
+    person = {r.rec_id: r.person_id for r in learned_person_matcher_query(spark, medium).collect()}
+    reviewed = spark.read.parquet(f"{medium}/pair_reviews.parquet").where("same_person IS NOT NULL").collect()
+    joined = [(r.same_person, person[r.rec_id_a] == person[r.rec_id_b]) for r in reviewed]
+    right = joined.count((True, True))
+    assert right >= 0.9 * sum(same for same, _ in joined) and right >= 0.9 * sum(found for _, found in joined)
