@@ -31,7 +31,7 @@ from scrubline.config import stored
 from scrubline.llm.common import join_rows, read_table
 from scrubline.llm.tokens import slices
 from scrubline.operators.clusters import connected_components
-from scrubline.operators.joins import look_up
+from scrubline.operators.joins import join_many
 
 SHINGLE_WORDS, MAX_BITS, SEED = 3, 2, 42
 PIVOTS = [random.Random(7 * i + 1).getrandbits(64) - (1 << 63) for i in range(24)]
@@ -141,15 +141,15 @@ def linked_groups(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
                                        for i, p in enumerate(PIVOTS)))
     keyed = table.select("*", F.inline(_bucket_keys(bits)))
     sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("_n")).where("_n > 1")
-    members = stored(keyed.join(sizes, ["band", "key"]))
+    members = stored(join_many(keyed, sizes, ["band", "key"], "inner"))
     crowded = members.where(F.col("_n") > CROWDED).select("print").distinct()
     links = _links_by_pivots(members.where(F.col("_n") <= CROWDED), bits).unionByName(_links_by_halfway(crowded, bits))
     labels = connected_components(links)
-    grouped = distinct.join(labels.withColumnRenamed("v", "print"), "print", "left")
+    grouped = join_many(distinct, labels.withColumnRenamed("v", "print"), "print")
     grouped = grouped.withColumn("label", F.coalesce("label", "print"))
     smallest = grouped.groupBy("label").agg(F.min("_first").alias("component_id"))
-    named = look_up(grouped, smallest, ["label"], F.col("print")).select("print", "component_id")
-    return look_up(prints, named, ["print"], F.col("doc_id"))
+    named = join_many(grouped, smallest, "label").select("print", "component_id")
+    return join_many(prints, named, "print")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from scrubline.llm.simhash import linked_groups
+from scrubline.operators.joins import look_up
 from scrubline.operators.reports import dept_salary_summary, top_paid_per_department
 from scrubline.operators.standardize import standardize
 from scrubline.operators.verdicts import with_verdicts
@@ -59,3 +61,16 @@ def test_reports_prune_columns_and_push_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Active)]" in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "email" not in scan and "department" in scan
+
+
+def test_copies_of_a_looked_up_table_count_towards_its_size(spark):
+    rows = spark.range(200_000).withColumn("key", F.col("id") % 100_000)
+    table = rows.groupBy("key").agg(F.min("id").alias("least"))
+    found = look_up(rows, table, ["key"], F.col("id"))
+    assert "BroadcastHashJoin" not in plan_of(found)
+    assert found.where("least = key").count() == 200_000
+
+
+def test_fingerprint_groups_never_pass_through_the_driver(spark):
+    prints = spark.range(100).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("print"))
+    assert "BroadcastHashJoin" not in plan_of(linked_groups(prints))
