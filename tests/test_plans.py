@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.llm.simhash import linked_groups
+from scrubline.operators.clusters import _hook, _lift
 from scrubline.operators.joins import look_up
 from scrubline.operators.reports import dept_salary_summary, top_paid_per_department
 from scrubline.operators.standardize import standardize
@@ -74,3 +75,8 @@ def test_copies_of_a_looked_up_table_count_towards_its_size(spark):
 def test_fingerprint_groups_never_pass_through_the_driver(spark):
     prints = spark.range(100).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("print"))
     assert "BroadcastHashJoin" not in plan_of(linked_groups(prints))
+
+
+def test_links_never_pass_through_the_driver(spark):
+    edges = spark.range(1, 100).select(F.col("id").alias("v"), (F.col("id") - 1).alias("u"))
+    assert "BroadcastHashJoin" not in plan_of(_hook(edges)) + plan_of(_lift(edges))
