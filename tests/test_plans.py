@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.llm.simhash import linked_groups
-from scrubline.operators.clusters import _hook, _lift
+from scrubline.operators.clusters import _hook, _lift, duplicate_clusters
 from scrubline.operators.joins import look_up
 from scrubline.operators.reports import dept_salary_summary, top_paid_per_department
 from scrubline.operators.standardize import standardize
@@ -80,3 +80,7 @@ def test_fingerprint_groups_never_pass_through_the_driver(spark):
 def test_links_never_pass_through_the_driver(spark):
     edges = spark.range(1, 100).select(F.col("id").alias("v"), (F.col("id") - 1).alias("u"))
     assert "BroadcastHashJoin" not in plan_of(_hook(edges)) + plan_of(_lift(edges))
+
+
+def test_cluster_labels_never_pass_through_the_driver(spark, raw):
+    assert "BroadcastHashJoin" not in plan_of(duplicate_clusters(raw))
