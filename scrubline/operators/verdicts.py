@@ -8,8 +8,8 @@ Plan shape.  A window ``row_number() over (partition by key)`` would put every
 row of a hot key (a shared intake mailbox can hold a tenth of all rows) into a
 single task.  Instead each key contributes one aggregate, the least arrival
 position among its rows, computed with map-side partial aggregation, so a hot
-key collapses before the shuffle.  The winners are then matched back to the
-rows on the arrival columns, which are unique and spread evenly, so no join
+key collapses before the shuffle.  The winners of both keys are then matched back to the
+rows at once on the arrival columns, which are unique and spread evenly, so no join
 partition is skewed.  Blank keys never enter the aggregation (their rows are
 rejected as missing anyway), so NULL keys do not pile up either.
 """
@@ -25,19 +25,25 @@ from scrubline.config import RUN_DATE
 from scrubline.functions.parse import parse_date
 from scrubline.functions.rules import invalid_email, missing_required, reason_column
 from scrubline.functions.text import is_blank, normalize_email
+from scrubline.operators.joins import join_many
 
 STAFF_ARRIVAL = ["received_at", "rec_id"]
 
 
-def _first_by_key(df: DataFrame, key: Column, order: list[str], flag: str, within: list[str]) -> DataFrame:
-    """One row per key value and group of ``within``: the arrival columns of its earliest row, tagged ``flag``."""
+def _first_arrivals(df: DataFrame, id_key: Column, email_key: Column, order: list[str], within: list[str]) -> DataFrame:
+    """The arrival columns of each row that is the earliest with its id or email, and on which of them it is."""
+    keys = F.array(*(F.struct(F.lit(by_id).alias("_by_id"), key.alias("_key")) for by_id, key in ((True, id_key), (False, email_key))))
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    return (
-        df.select(key.alias("_key"), *order, *(F.col(c).alias(f"_in_{c}") for c in within))
+    firsts = (
+        df.select(*order, *(F.col(c).alias(f"_in_{c}") for c in within), F.inline(keys))
         .where(F.col("_key").isNotNull())
-        .groupBy("_key", *(f"_in_{c}" for c in within))
+        .groupBy("_by_id", "_key", *(f"_in_{c}" for c in within))
         .agg(first)
-        .select(*[F.col("_first")[c].alias(c) for c in order], F.lit(True).alias(flag))
+    )
+    return (
+        firsts.select(*[F.col("_first")[c].alias(c) for c in order], "_by_id")
+        .groupBy(*order)
+        .agg(F.bool_or("_by_id").alias("_first_id"), F.bool_or(~F.col("_by_id")).alias("_first_email"))
     )
 
 
@@ -58,12 +64,10 @@ def first_arrival_flags(
     email_norm = normalize_email(email_col)
     email_key = F.when(email_norm != "", email_norm)
 
-    by_id = _first_by_key(df, id_key, order, "_first_id", within or [])
-    by_email = _first_by_key(df, email_key, order, "_first_email", within or [])
-    joined = df.join(by_id, on=order, how="left").join(by_email, on=order, how="left")
+    joined = join_many(df, _first_arrivals(df, id_key, email_key, order, within or []), order)
     return joined.withColumns({
-        "_dup_id": id_key.isNotNull() & F.col("_first_id").isNull(),
-        "_dup_email": email_key.isNotNull() & F.col("_first_email").isNull(),
+        "_dup_id": id_key.isNotNull() & ~F.coalesce("_first_id", F.lit(False)),
+        "_dup_email": email_key.isNotNull() & ~F.coalesce("_first_email", F.lit(False)),
     }).drop("_first_id", "_first_email")
 
 

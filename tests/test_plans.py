@@ -84,3 +84,7 @@ def test_links_never_pass_through_the_driver(spark):
 
 def test_cluster_labels_never_pass_through_the_driver(spark, raw):
     assert "BroadcastHashJoin" not in plan_of(duplicate_clusters(raw))
+
+
+def test_first_arrivals_never_pass_through_the_driver(spark, raw):
+    assert "BroadcastHashJoin" not in plan_of(with_verdicts(raw))
