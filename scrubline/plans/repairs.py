@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.config import RUN_DATE, scratch_path, stored
+from scrubline.config import RUN_DATE, drop_scratch, scratch_path, stored, stored_columns
 from scrubline.functions.parse import parse_date
 from scrubline.functions.rules import EMAIL_PATTERN, REASON_INVALID_EMAIL, REASON_UNPARSEABLE, RECORD_FIELDS
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
@@ -54,11 +54,12 @@ def recoverable_rows(rejected: DataFrame, clean: DataFrame, as_of: _dt.date = RU
 
 def publish_run(raw: DataFrame, tables: PublishedTables, as_of: _dt.date = RUN_DATE) -> None:
     """Judge ``raw`` and publish its standardised ``clean`` rows, and its ``rejected`` rows as they came."""
-    judged = stored(with_verdicts(raw, STAFF_ARRIVAL, as_of).select(*STAFF_ARRIVAL, *RECORD_FIELDS, "reason"))
+    judged, place = stored_columns(with_verdicts(raw, STAFF_ARRIVAL, as_of).select(*STAFF_ARRIVAL, *RECORD_FIELDS, "reason"))
     tables.publish({
         "clean": standardize(judged.where("reason IS NULL"), as_of, keep=["rec_id"]),
         "rejected": judged.where("reason IS NOT NULL"),
     })
+    drop_scratch(raw.sparkSession, place)
 
 
 def repair_rejected_rows(tables: PublishedTables, as_of: _dt.date = RUN_DATE) -> DataFrame:
