@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.config import stored
-from scrubline.llm.common import read_table
+from scrubline.llm.common import read_table, returning_memory
 from scrubline.llm.tokens import token_ids, tokenizer_file
 
 CAPACITY = 4096
@@ -165,7 +165,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY)
                 yield _batch(rows)
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, tokens binary")
+        returning_memory(cut), "doc_id long, piece int, start long, length long, tokens binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import stored
-from scrubline.llm.common import join_rows, read_table
+from scrubline.llm.common import join_rows, read_table, returning_memory
 from scrubline.llm.tokens import slices
 from scrubline.operators.joins import look_up
 
@@ -111,7 +111,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", "lang", "source", F.xxhash64("text").alias("row"), F.col("text").cast("string"))
     longs = ", ".join(f"{c} long" for c in COUNTS)
-    return rows.mapInArrow(count, f"doc_id long, lang string, source string, row long, {longs}")
+    return rows.mapInArrow(returning_memory(count), f"doc_id long, lang string, source string, row long, {longs}")
 
 
 def _features() -> dict:

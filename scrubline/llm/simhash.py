@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import stored
-from scrubline.llm.common import join_rows, read_table
+from scrubline.llm.common import join_rows, read_table, returning_memory
 from scrubline.llm.tokens import slices
 from scrubline.operators.clusters import connected_components
 from scrubline.operators.joins import join_many
@@ -78,7 +78,7 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
                 found += [_fingerprint(t, width) for t in spaced.to_numpy(zero_copy_only=False).tolist()]
             yield pa.record_batch([batch["doc_id"], pa.array(found, pa.int64())], names=["doc_id", "print"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(compute, "doc_id long, print long")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(returning_memory(compute), "doc_id long, print long")
 
 
 def _differing(a: Column, b: Column | int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.config import scratch_path
-from scrubline.llm.common import read_table
+from scrubline.llm.common import read_table, returning_memory
 from scrubline.llm.tokens import token_counts, tokenizer_file
 from scrubline.operators.joins import look_up
 
@@ -60,7 +60,8 @@ def cached_token_counts(docs: DataFrame, vocabulary: str, cache: str) -> DataFra
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first")).join(known, "digest", "left_anti")
     first = first.withColumnRenamed("digest", "missing").hint("shuffle_hash")
     misses = rows.join(first, F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("digest") == F.col("missing")), "left_semi")
-    counted = misses.select("digest", "text").mapInArrow(encode, "digest binary, n_tokens long").dropDuplicates(["digest"])
+    counted = misses.select("digest", "text").mapInArrow(returning_memory(encode), "digest binary, n_tokens long")
+    counted = counted.dropDuplicates(["digest"])
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
     counts = read_cache(spark, cache).where(F.col("tokenizer") == version).select("digest", "n_tokens")
     sized = rows.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
