@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scrubline.config import RUN_DATE
 from scrubline.functions.parse import parse_date
-from scrubline.functions.rules import invalid_email, missing_required, reason_column
+from scrubline.functions.rules import REQUIRED_FIELDS, invalid_email, missing_required, reason_column
 from scrubline.functions.text import is_blank, normalize_email
 from scrubline.operators.joins import join_many
 
@@ -47,6 +47,12 @@ def _first_arrivals(df: DataFrame, id_key: Column, email_key: Column, order: lis
     )
 
 
+def _arrival_keys(id_col: str, email_col: str) -> tuple[Column, Column]:
+    """The raw id and the normalised email, NULL where blank."""
+    email_norm = normalize_email(email_col)
+    return F.when(~is_blank(id_col), F.col(id_col)), F.when(email_norm != "", email_norm)
+
+
 def first_arrival_flags(
     df: DataFrame,
     order: list[str],
@@ -60,10 +66,7 @@ def first_arrival_flags(
     Rows with a blank id (or email) are never duplicates on that key.  With ``within``,
     only earlier rows with equal values in these columns count.
     """
-    id_key = F.when(~is_blank(id_col), F.col(id_col))
-    email_norm = normalize_email(email_col)
-    email_key = F.when(email_norm != "", email_norm)
-
+    id_key, email_key = _arrival_keys(id_col, email_col)
     joined = join_many(df, _first_arrivals(df, id_key, email_key, order, within or []), order)
     return joined.withColumns({
         "_dup_id": id_key.isNotNull() & ~F.coalesce("_first_id", F.lit(False)),
@@ -92,6 +95,21 @@ def with_verdicts(
     return flagged.withColumn("reason", reason).drop("_dup_id", "_dup_email", "_hire")
 
 
+def clean_rows(df: DataFrame, order: list[str] | None = None, as_of: _dt.date = RUN_DATE) -> DataFrame:
+    """The rows for which ``with_verdicts`` finds no reason to reject them.
+
+    Rows with a fault of their own count as earlier arrivals of their id and email, but
+    are left out before the others are moved.  What is left has both keys and
+    is clean if it came first with both.
+    """
+    order = order or STAFF_ARRIVAL
+    # a blank email fails the pattern, and a blank date does not parse
+    named = ~missing_required([c for c in REQUIRED_FIELDS if c not in ("email", "hire_date")])
+    sound = named & ~invalid_email("email") & (parse_date("hire_date") <= F.lit(as_of))
+    firsts = _first_arrivals(df, *_arrival_keys("employee_id", "email"), order, []).where("_first_id AND _first_email")
+    return join_many(df.where(sound), firsts.select(*order), order, "left_semi")
+
+
 def record_verdicts(raw: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:
     """``(rec_id, reason)`` for every staff_raw row; reason NULL when clean."""
     return with_verdicts(raw, STAFF_ARRIVAL, as_of).select("rec_id", "reason")

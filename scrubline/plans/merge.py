@@ -17,7 +17,7 @@ from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
 from scrubline.functions.aggregates import rows
 from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import AUDIT_COLUMNS, CLEAN_COLUMNS, standardize
-from scrubline.operators.verdicts import STAFF_ARRIVAL, with_verdicts
+from scrubline.operators.verdicts import STAFF_ARRIVAL, clean_rows, with_verdicts
 from scrubline.sources.sinks import read_latest_version, write_new_version
 from scrubline.sources.tables import read_existing, reject_log, staff_raw, staff_table
 from scrubline.plans.quality_load import STAFF_QUALITY_REJECTS_SQL
@@ -41,8 +41,7 @@ DIFF_COLUMNS = [
 
 def clean_with_arrival(raw: DataFrame, as_of: _dt.date = RUN_DATE) -> DataFrame:
     """Clean standardised rows of a run, keeping their arrival columns."""
-    flagged = with_verdicts(raw, STAFF_ARRIVAL, as_of)
-    return standardize(flagged.where(F.col("reason").isNull()), as_of, keep=STAFF_ARRIVAL)
+    return standardize(clean_rows(raw, STAFF_ARRIVAL, as_of), as_of, keep=STAFF_ARRIVAL)
 
 
 def latest_per_id(clean: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE
 from scrubline.functions.rules import REASONS
 from scrubline.operators.quarantine import json_payload, quarantine
 from scrubline.operators.standardize import CLEAN_COLUMNS, standardize
-from scrubline.operators.verdicts import STAFF_ARRIVAL, record_verdicts, verdict_counts, with_verdicts
+from scrubline.operators.verdicts import STAFF_ARRIVAL, clean_rows, record_verdicts, verdict_counts, with_verdicts
 from scrubline.sources.tables import staff_raw
 
 log = logging.getLogger(__name__)
@@ -87,9 +87,8 @@ def verdict_counts_of(raw: DataFrame, order: list[str], as_of: _dt.date = RUN_DA
 
 def band_counts_of(raw: DataFrame, order: list[str], as_of: _dt.date = RUN_DATE) -> DataFrame:
     """``(salary_band, employees)`` of the clean rows of any raw record table."""
-    flagged = with_verdicts(raw, order, as_of)
     return (
-        clean_records(flagged, as_of)
+        standardize(clean_rows(raw, order, as_of), as_of)
         .groupBy("salary_band")
         .agg(F.count(F.lit(1)).alias("employees"))
     )

@@ -7,12 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from scrubline.functions.parse import parse_date
 from scrubline.llm.simhash import linked_groups
 from scrubline.operators.clusters import _hook, _lift, duplicate_clusters
 from scrubline.operators.joins import look_up
 from scrubline.operators.reports import dept_salary_summary, top_paid_per_department
 from scrubline.operators.standardize import standardize
-from scrubline.operators.verdicts import with_verdicts
+from scrubline.operators.verdicts import clean_rows, with_verdicts
+from scrubline.sources.tables import staff_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -88,3 +90,17 @@ def test_cluster_labels_never_pass_through_the_driver(spark, raw):
 
 def test_first_arrivals_never_pass_through_the_driver(spark, raw):
     assert "BroadcastHashJoin" not in plan_of(with_verdicts(raw))
+
+
+def test_a_filter_on_a_date_reads_its_text_once(spark):
+    dated = spark.createDataFrame([("2020-01-05",)], "t string").select(F.reverse("t").alias("t"))
+    plan = plan_of(dated.where(parse_date("t") > F.lit("2019-01-01")))
+    assert sum(line.count("reverse(") for line in plan.splitlines() if "Filter" in line) == 1
+
+
+def test_faulty_rows_are_left_out_before_clean_rows_are_joined(spark, small):
+    raw = staff_raw(spark, small)
+    clean = clean_rows(raw)
+    assert "LeftSemi" in plan_of(clean)
+    expected = with_verdicts(raw).where("reason IS NULL").select("rec_id")
+    assert sorted(clean.select("rec_id").collect()) == sorted(expected.collect())
