@@ -14,33 +14,24 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.config import DEFAULT_LOAD_TIME, scratch_path, stored
+from scrubline.config import DEFAULT_LOAD_TIME, drop_scratch, scratch_path
 from scrubline.operators.reports import register_report_views
-from scrubline.operators.verdicts import STAFF_ARRIVAL
-from scrubline.plans.merge import clean_with_arrival, upsert_staff
+from scrubline.plans.merge import clean_with_arrival, upsert_staff_in_turn
 from scrubline.sources.published import PublishedTables
 from scrubline.sources.tables import staff_raw, staff_table
 
-# Days of a backlog that are loaded and published together.
+# Days of a backlog that are published together.
 DAYS_PER_COMMIT = 128
 FIGURES = ["department", "salary", "tenure_years"]
 
 
-def _stays(table: DataFrame, changes: DataFrame, days: int) -> DataFrame:
-    """FIGURES of all old and new staff rows, with the first day (from 0) of their stay and the day after its last.
-
-    ``changes`` are clean rows with the number of their ``day``.  The last one of an id on a day counts.
-    """
-    newest = F.max_by(F.struct(*FIGURES), F.struct(*STAFF_ARRIVAL)).alias("row")
-    new = stored(changes.where("employee_id IS NOT NULL").groupBy("employee_id", "day").agg(newest))
-    next_day = F.lead("day").over(Window.partitionBy("employee_id").orderBy("day"))
-    came = new.select(F.col("day").alias("start"), F.coalesce(next_day, F.lit(days)).alias("end"), "row.*")
-    gone = new.groupBy("employee_id").agg(F.min("day").alias("end"))
-    old = table.join(gone, "employee_id", "left").select(F.lit(0).alias("start"), F.coalesce("end", F.lit(days)).alias("end"), *FIGURES)
-    return came.unionByName(old).where("start < end")
+def _stays(rows: DataFrame, first: int, after: int) -> DataFrame:
+    """FIGURES of the ``rows`` that are there on days from ``first`` up to ``after``, with their stay in days from ``first``."""
+    there = rows.where((F.col("start") < after) & (F.col("end") > first))
+    return there.select((F.greatest("start", F.lit(first)) - first).alias("start"), (F.least("end", F.lit(after)) - first).alias("end"), *FIGURES)
 
 
 def _figures_per_day(stays: DataFrame, days: int) -> DataFrame:
@@ -79,16 +70,20 @@ def maintain_department_report(
     day = F.to_date("received_at")
     arrived = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]  # one row per day
     days = [d for d in arrived if done is None or d > done]
-    clean = stored(clean_with_arrival(raw).withColumn("load_day", day)) if days else None
-    for first in range(0, len(days), days_per_commit):
-        part = days[first : first + days_per_commit]
-        numbers = raw.sparkSession.createDataFrame(list(enumerate(part)), "day int, load_day date")
-        changes, staff = clean.join(F.broadcast(numbers), "load_day"), tables.read("staff")
-        new = _figures_per_day(_stays(staff, changes, len(part)), len(part)).join(F.broadcast(numbers), "day").drop("day")
-        report = tables.read("report")
-        both = new.select("load_day", *[c for c in new.columns if c != "load_day"])
-        tables.publish({"staff": upsert_staff(staff, changes.drop("day", "load_day"), loaded_at),
-                        "report": both if report is None else report.unionByName(both)})
+    if days:
+        numbers = raw.sparkSession.createDataFrame(list(enumerate(days)), "run int, load_day date")
+        clean = clean_with_arrival(raw).withColumn("load_day", day).join(F.broadcast(numbers), "load_day")
+        rows, places = upsert_staff_in_turn(tables.read("staff"), clean, len(days), loaded_at)
+        for first in range(0, len(days), days_per_commit):
+            after = min(first + days_per_commit, len(days))
+            dates = numbers.select((F.col("run") - first).alias("day"), "load_day")
+            new = _figures_per_day(_stays(rows, first, after), after - first).join(F.broadcast(dates), "day").drop("day")
+            report = tables.read("report")
+            both = new.select("load_day", *[c for c in new.columns if c != "load_day"])
+            tables.publish({"staff": rows.where((F.col("start") < after) & (F.col("end") >= after)).drop("start", "end"),
+                            "report": both if report is None else report.unionByName(both)})
+        for place in places:
+            drop_scratch(raw.sparkSession, place)
     register_report_views(tables.read("staff"))
     return days
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path
+from scrubline.config import DEFAULT_LOAD_TIME, RUN_DATE, scratch_path, stored_columns
 from scrubline.functions.aggregates import rows
+from scrubline.operators.joins import join_many
 from scrubline.operators.quarantine import quarantine
 from scrubline.operators.standardize import AUDIT_COLUMNS, CLEAN_COLUMNS, standardize
 from scrubline.operators.verdicts import STAFF_ARRIVAL, clean_rows, with_verdicts
@@ -55,6 +56,17 @@ def latest_per_id(clean: DataFrame) -> DataFrame:
     )
 
 
+def _with_load_times(new: DataFrame, existing: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+    """``new`` with created_at, the earliest existing one of the row's id (else the load time), and updated_at, the load time."""
+    ts = F.lit(loaded_at).cast("timestamp_ntz")
+    born = existing.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
+        F.min("created_at").alias("created_at")
+    )
+    return join_many(new, born, "employee_id").select(
+        *new.columns, F.coalesce("created_at", ts).alias("created_at"), ts.alias("updated_at")
+    )
+
+
 def upsert_staff(existing: DataFrame, clean: DataFrame, loaded_at: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Merge a run's clean rows into the staff table by employee id, newest arrival winning.
 
@@ -63,17 +75,31 @@ def upsert_staff(existing: DataFrame, clean: DataFrame, loaded_at: _dt.datetime
     the earliest existing created_at of that id (else the load time) and
     updated_at the load time.
     """
-    ts = F.lit(loaded_at).cast("timestamp_ntz")
     new = latest_per_id(clean)
     ids = new.select("employee_id")
     kept = existing.join(ids, existing["employee_id"] == ids["employee_id"], "left_anti")
-    born = existing.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
-        F.min("created_at").alias("created_at")
-    )
-    merged_new = new.join(born, "employee_id", "left").select(
-        *CLEAN_COLUMNS, F.coalesce("created_at", ts).alias("created_at"), ts.alias("updated_at")
-    )
-    return kept.select(*CLEAN_COLUMNS, *AUDIT_COLUMNS).unionByName(merged_new)
+    return kept.select(*CLEAN_COLUMNS, *AUDIT_COLUMNS).unionByName(_with_load_times(new, existing, loaded_at))
+
+
+def upsert_staff_in_turn(
+    existing: DataFrame, clean: DataFrame, runs: int, loaded_at: _dt.datetime = DEFAULT_LOAD_TIME
+) -> tuple[DataFrame, list[str]]:
+    """Merge several runs into the staff table one after the other, each as ``upsert_staff`` does, but move the table only once.
+
+    ``clean`` has the number of each row's ``run``, from 0 in order of arrival.  Returned are all rows that the
+    table holds after any of the ``runs``, and the scratch folders they are kept in.  A row is there after
+    the runs from ``start`` up to, but without, ``end``, so the table after a run is a mere filter.
+    """
+    # rows that arrived at the same time are told apart by their values
+    next_run = F.lead("run").over(Window.partitionBy("employee_id").orderBy(*STAFF_ARRIVAL, *CLEAN_COLUMNS))
+    new = clean.where(F.col("employee_id").isNotNull()).select(
+        F.col("run").alias("start"), F.coalesce(next_run, F.lit(runs)).alias("end"), *CLEAN_COLUMNS)
+    came, came_place = stored_columns(_with_load_times(new.where("start < end"), existing, loaded_at))
+    replaced = came.groupBy("employee_id").agg(F.min("start").alias("end"))
+    old = join_many(existing, replaced, "employee_id").select(
+        F.lit(0).alias("start"), F.coalesce("end", F.lit(runs)).alias("end"), *CLEAN_COLUMNS, *AUDIT_COLUMNS)
+    stayed, stayed_place = stored_columns(old.where("start < end"))
+    return stayed.unionByName(came), [came_place, stayed_place]
 
 
 def null_id_rows(clean: DataFrame) -> int:
